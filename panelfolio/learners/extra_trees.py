@@ -1,0 +1,455 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006), distributed over Spark.
+
+Each tree sees a bootstrap sample of about ``fraction`` of the rows: a row's
+count in tree t is a Poisson(fraction) draw from a hash of the seed, t and the
+row's key, the standard way to bootstrap without moving rows.  At a node every
+feature gets one threshold drawn uniformly between its smallest and largest
+value in the node (from a hash of seed, tree, node and feature); the split with
+the lowest squared error among those that leave at least ``min_leaf`` sampled
+rows on each side is taken.  Leaves predict the mean sampled label and the
+forest averages its trees.  Because every draw comes from a hash and every
+statistic is a sum, the fit does not depend on how rows are partitioned.
+
+Execution: all trees grow together, one level per two passes over a persisted
+DataFrame of (key hash, features, label, node per tree).  Pass one sums sample
+counts and labels and finds feature ranges per (tree, node); pass two sums the
+left side of every candidate split.  Both pre-aggregate inside each partition
+with numpy (``mapInPandas``) and combine partials by (tree, node), so only
+per-node statistics reach the Spark driver, which decides the splits and
+broadcasts them to the next level.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelfolio.session import ship_package
+
+DIRECT_REDUCE_PARTITIONS = 64
+TREE_CHUNK = 16
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("h", T.LongType()),
+        T.StructField("x", T.BinaryType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("nodes", T.BinaryType()),
+    ]
+)
+RANGE_SCHEMA = "tree int, node int, w double, wy double, wyy double, lo binary, hi binary"
+SPLIT_SCHEMA = "tree int, node int, wl binary, wyl binary"
+
+_M1 = np.uint64(0xBF58476D1CE4E5B9)
+_M2 = np.uint64(0x94D049BB133111EB)
+_GOLD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mix(z: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        z = (z ^ (z >> np.uint64(30))) * _M1
+        z = (z ^ (z >> np.uint64(27))) * _M2
+        return z ^ (z >> np.uint64(31))
+
+
+def uniform(*parts) -> np.ndarray:
+    """A uniform [0, 1) value per element from integer arrays, via splitmix64."""
+    z = np.zeros(np.broadcast(*[np.asarray(p) for p in parts]).shape, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        for p in parts:
+            z = _mix(z + np.asarray(p).astype(np.uint64) * _GOLD + _GOLD)
+    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
+def poisson_weights(row_hash: np.ndarray, trees: np.ndarray, seed: int, mean: float) -> np.ndarray:
+    """(n, len(trees)) bootstrap counts, Poisson(mean) by inverse CDF of a hash."""
+    u = uniform(np.uint64(seed), row_hash.astype(np.int64).view(np.uint64)[:, None], trees[None, :].astype(np.uint64))
+    k = np.arange(0, 20)
+    pmf = np.exp(-mean) * mean ** k / np.array([float(np.prod(np.arange(1, i + 1))) for i in k])
+    cdf = np.cumsum(pmf)
+    return np.searchsorted(cdf, u, side="right").astype(np.float64)
+
+
+@dataclass
+class ExtraTreesModel:
+    feature_names: list
+    trees: list  # per tree: dict of numpy arrays feature, threshold, left, right, value, weight
+
+
+def _x_of(pdf, p):
+    raw = pdf["x"].to_numpy()
+    return np.frombuffer(b"".join(raw), dtype=np.float64).reshape(len(raw), p)
+
+
+def _nodes_of(pdf, n_trees):
+    raw = pdf["nodes"].to_numpy()
+    return np.frombuffer(b"".join(raw), dtype=np.int32).reshape(len(raw), n_trees).copy()
+
+
+def _pairs(nodes_chunk, w_chunk):
+    """(row, tree-in-chunk) pairs whose row is sampled and still in an open node."""
+    active = (nodes_chunk >= 0) & (w_chunk > 0)
+    return np.nonzero(active)
+
+
+def _range_fn(n_trees, p, seed, fraction):
+    def fn(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x, y = _x_of(pdf, p), pdf["y"].to_numpy()
+            nodes = _nodes_of(pdf, n_trees)
+            h = pdf["h"].to_numpy()
+            outs = []
+            for start in range(0, n_trees, TREE_CHUNK):
+                trees = np.arange(start, min(start + TREE_CHUNK, n_trees))
+                w = poisson_weights(h, trees, seed, fraction)
+                r, t = _pairs(nodes[:, trees], w)
+                if len(r) == 0:
+                    continue
+                key = (trees[t].astype(np.int64) << 32) | nodes[r, trees[t]].astype(np.int64)
+                order = np.argsort(key, kind="stable")
+                key, r, t = key[order], r[order], t[order]
+                uniq, starts = np.unique(key, return_index=True)
+                ww = w[r, t]
+                wsum = np.add.reduceat(ww, starts)
+                wy = np.add.reduceat(ww * y[r], starts)
+                wyy = np.add.reduceat(ww * y[r] * y[r], starts)
+                lo = np.minimum.reduceat(x[r], starts, axis=0)
+                hi = np.maximum.reduceat(x[r], starts, axis=0)
+                outs.append(pd.DataFrame({
+                    "tree": (uniq >> 32).astype(np.int32),
+                    "node": (uniq & 0xFFFFFFFF).astype(np.int32),
+                    "w": wsum, "wy": wy, "wyy": wyy,
+                    "lo": [row.tobytes() for row in lo],
+                    "hi": [row.tobytes() for row in hi],
+                }))
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+
+    return fn
+
+
+def _split_fn(n_trees, p, seed, fraction, cand_keys, cand_thr):
+    def fn(batches):
+        for pdf in batches:
+            if len(pdf) == 0 or len(cand_keys) == 0:
+                continue
+            x, y = _x_of(pdf, p), pdf["y"].to_numpy()
+            nodes = _nodes_of(pdf, n_trees)
+            h = pdf["h"].to_numpy()
+            outs = []
+            for start in range(0, n_trees, TREE_CHUNK):
+                trees = np.arange(start, min(start + TREE_CHUNK, n_trees))
+                w = poisson_weights(h, trees, seed, fraction)
+                r, t = _pairs(nodes[:, trees], w)
+                if len(r) == 0:
+                    continue
+                key = (trees[t].astype(np.int64) << 32) | nodes[r, trees[t]].astype(np.int64)
+                pos = np.searchsorted(cand_keys, key)
+                pos = np.minimum(pos, len(cand_keys) - 1)
+                hit = cand_keys[pos] == key
+                if not hit.any():
+                    continue
+                r, t, c = r[hit], t[hit], pos[hit]
+                ww = w[r, t]
+                left = x[r] <= cand_thr[c]
+                order = np.argsort(c, kind="stable")
+                c, left, ww, yr = c[order], left[order], ww[order], y[r][order]
+                uniq, starts = np.unique(c, return_index=True)
+                wl = np.add.reduceat(left * ww[:, None], starts, axis=0)
+                wyl = np.add.reduceat(left * (ww * yr)[:, None], starts, axis=0)
+                keys = cand_keys[uniq]
+                outs.append(pd.DataFrame({
+                    "tree": (keys >> 32).astype(np.int32),
+                    "node": (keys & 0xFFFFFFFF).astype(np.int32),
+                    "wl": [row.tobytes() for row in wl],
+                    "wyl": [row.tobytes() for row in wyl],
+                }))
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+
+    return fn
+
+
+def _advance_fn(n_trees, p, split_keys, split_feat, split_thr, split_left, split_right):
+    """Move rows of split nodes to their children; rows of new leaves stop (-1)."""
+
+    def fn(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                yield pdf
+                continue
+            x = _x_of(pdf, p)
+            nodes = _nodes_of(pdf, n_trees)
+            for t in range(n_trees):
+                col = nodes[:, t]
+                open_rows = np.nonzero(col >= 0)[0]
+                if len(open_rows) == 0:
+                    continue
+                key = (np.int64(t) << 32) | col[open_rows].astype(np.int64)
+                if len(split_keys):
+                    pos = np.minimum(np.searchsorted(split_keys, key), len(split_keys) - 1)
+                    hit = split_keys[pos] == key
+                    rows_s, ps = open_rows[hit], pos[hit]
+                    go_left = x[rows_s, split_feat[ps]] <= split_thr[ps]
+                    col[rows_s] = np.where(go_left, split_left[ps], split_right[ps])
+                    rest = open_rows[~hit]
+                else:
+                    rest = open_rows
+                col[rest] = -1
+                nodes[:, t] = col
+            out = pdf.copy()
+            out["nodes"] = [row.tobytes() for row in nodes]
+            yield out
+
+    return fn
+
+
+def _combine_ranges(parts: DataFrame, direct: bool, p: int) -> pd.DataFrame:
+    if direct:
+        pdf = parts.toArrow().to_pandas()
+        if len(pdf) == 0:
+            return pdf
+        lo = np.frombuffer(b"".join(pdf["lo"]), dtype=np.float64).reshape(len(pdf), p)
+        hi = np.frombuffer(b"".join(pdf["hi"]), dtype=np.float64).reshape(len(pdf), p)
+        key = (pdf["tree"].to_numpy().astype(np.int64) << 32) | pdf["node"].to_numpy().astype(np.int64)
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        uniq, starts = np.unique(key, return_index=True)
+        return pd.DataFrame({
+            "tree": (uniq >> 32).astype(np.int32), "node": (uniq & 0xFFFFFFFF).astype(np.int32),
+            "w": np.add.reduceat(pdf["w"].to_numpy()[order], starts),
+            "wy": np.add.reduceat(pdf["wy"].to_numpy()[order], starts),
+            "wyy": np.add.reduceat(pdf["wyy"].to_numpy()[order], starts),
+            "lo": list(np.minimum.reduceat(lo[order], starts, axis=0)),
+            "hi": list(np.maximum.reduceat(hi[order], starts, axis=0)),
+        })
+    arr = T.ArrayType(T.DoubleType())
+    to_arr = F.pandas_udf(lambda s: s.map(lambda b: np.frombuffer(b, dtype=np.float64).tolist()), arr)
+    lists = parts.select("tree", "node", "w", "wy", "wyy", to_arr("lo").alias("lo"), to_arr("hi").alias("hi"))
+    g = lists.groupBy("tree", "node").agg(
+        F.sum("w").alias("w"), F.sum("wy").alias("wy"), F.sum("wyy").alias("wyy"),
+        F.collect_list("lo").alias("los"), F.collect_list("hi").alias("his"),
+    )
+    g = g.select(
+        "tree", "node", "w", "wy", "wyy",
+        F.aggregate(F.slice("los", 2, 1 << 30), F.col("los")[0],
+                    lambda a, b: F.zip_with(a, b, lambda u, v: F.least(u, v))).alias("lo"),
+        F.aggregate(F.slice("his", 2, 1 << 30), F.col("his")[0],
+                    lambda a, b: F.zip_with(a, b, lambda u, v: F.greatest(u, v))).alias("hi"),
+    )
+    pdf = g.toPandas()
+    pdf["lo"] = [np.asarray(v, dtype=np.float64) for v in pdf["lo"]]
+    pdf["hi"] = [np.asarray(v, dtype=np.float64) for v in pdf["hi"]]
+    return pdf
+
+
+def _combine_splits(parts: DataFrame, direct: bool, p: int) -> pd.DataFrame:
+    if direct:
+        pdf = parts.toArrow().to_pandas()
+        if len(pdf) == 0:
+            return pdf
+        wl = np.frombuffer(b"".join(pdf["wl"]), dtype=np.float64).reshape(len(pdf), p)
+        wyl = np.frombuffer(b"".join(pdf["wyl"]), dtype=np.float64).reshape(len(pdf), p)
+        key = (pdf["tree"].to_numpy().astype(np.int64) << 32) | pdf["node"].to_numpy().astype(np.int64)
+        order = np.argsort(key, kind="stable")
+        uniq, starts = np.unique(key[order], return_index=True)
+        return pd.DataFrame({
+            "tree": (uniq >> 32).astype(np.int32), "node": (uniq & 0xFFFFFFFF).astype(np.int32),
+            "wl": list(np.add.reduceat(wl[order], starts, axis=0)),
+            "wyl": list(np.add.reduceat(wyl[order], starts, axis=0)),
+        })
+    arr = T.ArrayType(T.DoubleType())
+    to_arr = F.pandas_udf(lambda s: s.map(lambda b: np.frombuffer(b, dtype=np.float64).tolist()), arr)
+    lists = parts.select("tree", "node", to_arr("wl").alias("wl"), to_arr("wyl").alias("wyl"))
+    g = lists.groupBy("tree", "node").agg(F.collect_list("wl").alias("a"), F.collect_list("wyl").alias("b"))
+    def add(a, b):
+        return F.zip_with(a, b, lambda u, v: u + v)
+
+    g = g.select(
+        "tree", "node",
+        F.aggregate(F.slice("a", 2, 1 << 30), F.col("a")[0], add).alias("wl"),
+        F.aggregate(F.slice("b", 2, 1 << 30), F.col("b")[0], add).alias("wyl"),
+    )
+    pdf = g.toPandas()
+    pdf["wl"] = [np.asarray(v, dtype=np.float64) for v in pdf["wl"]]
+    pdf["wyl"] = [np.asarray(v, dtype=np.float64) for v in pdf["wyl"]]
+    return pdf
+
+
+def _state_fn(p, n_trees):
+    def fn(batches):
+        for pdf in batches:
+            x = np.asarray([np.asarray(v, dtype="float64") for v in pdf["features"]], dtype="float64").reshape(len(pdf), p)
+            if np.isnan(x).any() or pdf["label"].isna().any():
+                raise ValueError("extra-trees are fitted on complete rows only: a feature or the label is missing")
+            zeros = np.zeros(n_trees, dtype=np.int32).tobytes()
+            yield pd.DataFrame({
+                "h": pdf["h"].astype("int64"),
+                "x": [row.tobytes() for row in x],
+                "y": pdf["label"].astype("float64"),
+                "nodes": [zeros] * len(pdf),
+            })
+
+    return fn
+
+
+def fit(
+    train: DataFrame,
+    feature_names,
+    trees: int = 150,
+    min_leaf: int = 150,
+    fraction: float = 0.5,
+    seed: int = 7,
+    keys=("gvkey", "datadate"),
+    checkpoint_every: int = 5,
+) -> ExtraTreesModel:
+    """Fit on complete training rows (keys, features array, label)."""
+    spark = train.sparkSession
+    ship_package(spark)
+    names = list(feature_names)
+    p = len(names)
+    rows = train.select(F.xxhash64(*[F.col(k) for k in keys]).alias("h"), "features", "label")
+    state = rows.mapInPandas(_state_fn(p, trees), STATE_SCHEMA).persist()
+    direct = state.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS
+
+    forest = [dict(feature=[-1], threshold=[0.0], left=[-1], right=[-1], value=[0.0], weight=[0.0]) for _ in range(trees)]
+    previous = None
+    level = 0
+    while True:
+        ranges = _combine_ranges(state.mapInPandas(_range_fn(trees, p, seed, fraction), RANGE_SCHEMA), direct, p)
+        if previous is not None:
+            previous.unpersist()
+            previous = None
+        if len(ranges) == 0:
+            break
+        t_arr = ranges["tree"].to_numpy().astype(np.int64)
+        n_arr = ranges["node"].to_numpy().astype(np.int64)
+        w = ranges["w"].to_numpy()
+        wy = ranges["wy"].to_numpy()
+        wyy = ranges["wyy"].to_numpy()
+        lo = np.vstack(ranges["lo"].to_numpy())
+        hi = np.vstack(ranges["hi"].to_numpy())
+        for i in range(len(ranges)):
+            node = forest[t_arr[i]]
+            node["value"][n_arr[i]] = wy[i] / w[i]
+            node["weight"][n_arr[i]] = w[i]
+        impurity = wyy / w - (wy / w) ** 2
+        splittable = (w >= 2 * min_leaf) & (impurity > 1e-12 * np.maximum(1.0, wyy / w)) & (hi > lo).any(axis=1)
+        cand = np.nonzero(splittable)[0]
+        split_rows = []
+        if len(cand):
+            f_idx = np.arange(p)
+            u = uniform(np.uint64(seed), t_arr[cand][:, None], n_arr[cand][:, None], f_idx[None, :])
+            thr = lo[cand] + u * (hi[cand] - lo[cand])
+            thr = np.where(thr >= hi[cand], lo[cand], thr)
+            usable = hi[cand] > lo[cand]
+            keys_c = (t_arr[cand] << 32) | n_arr[cand]
+            order = np.argsort(keys_c)
+            cand, thr, usable, keys_c = cand[order], thr[order], usable[order], keys_c[order]
+            sp = _combine_splits(
+                state.mapInPandas(_split_fn(trees, p, seed, fraction, keys_c, thr), SPLIT_SCHEMA), direct, p
+            )
+            if len(sp):
+                sp_key = (sp["tree"].to_numpy().astype(np.int64) << 32) | sp["node"].to_numpy().astype(np.int64)
+                wl_all = np.vstack(sp["wl"].to_numpy())
+                wyl_all = np.vstack(sp["wyl"].to_numpy())
+                pos = np.searchsorted(keys_c, sp_key)
+                for j, ci in enumerate(pos):
+                    i = cand[ci]
+                    wl, wyl = wl_all[j], wyl_all[j]
+                    wr, wyr = w[i] - wl, wy[i] - wyl
+                    ok = usable[ci] & (wl >= min_leaf) & (wr >= min_leaf)
+                    if not ok.any():
+                        continue
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        score = np.where(ok, wyl * wyl / wl + wyr * wyr / wr, -np.inf)
+                    f = int(np.argmax(score))
+                    split_rows.append((int(t_arr[i]), int(n_arr[i]), f, float(thr[ci, f])))
+        if not split_rows:
+            break
+        split_keys, split_feat, split_thr, split_left, split_right = [], [], [], [], []
+        for t, nd, f, th in sorted(split_rows):
+            tree = forest[t]
+            l_id = len(tree["feature"])
+            for _ in range(2):
+                for k, v in (("feature", -1), ("threshold", 0.0), ("left", -1), ("right", -1), ("value", 0.0),
+                             ("weight", 0.0)):
+                    tree[k].append(v)
+            tree["feature"][nd], tree["threshold"][nd] = f, th
+            tree["left"][nd], tree["right"][nd] = l_id, l_id + 1
+            split_keys.append((t << 32) | nd)
+            split_feat.append(f)
+            split_thr.append(th)
+            split_left.append(l_id)
+            split_right.append(l_id + 1)
+        advance = _advance_fn(
+            trees, p, np.array(split_keys, dtype=np.int64), np.array(split_feat), np.array(split_thr),
+            np.array(split_left, dtype=np.int32), np.array(split_right, dtype=np.int32),
+        )
+        previous = state
+        state = state.mapInPandas(advance, STATE_SCHEMA)
+        level += 1
+        if checkpoint_every and level % checkpoint_every == 0:
+            state = state.checkpoint(eager=True).persist()
+        else:
+            state = state.persist()
+    state.unpersist()
+    model_trees = [{k: np.asarray(v) for k, v in tree.items()} for tree in forest]
+    return ExtraTreesModel(names, model_trees)
+
+
+def tree_predict(x: np.ndarray, tree: dict) -> np.ndarray:
+    node = np.zeros(len(x), dtype=np.int64)
+    feature, threshold, left, right = tree["feature"], tree["threshold"], tree["left"], tree["right"]
+    rows = np.arange(len(x))
+    active = feature[node] >= 0
+    while active.any():
+        idx = rows[active]
+        nd = node[idx]
+        go_left = x[idx, feature[nd]] <= threshold[nd]
+        node[idx] = np.where(go_left, left[nd], right[nd])
+        active = feature[node] >= 0
+    return tree["value"][node]
+
+
+def _score_fn(model: ExtraTreesModel, key_cols):
+    p = len(model.feature_names)
+
+    def fn(batches):
+        for pdf in batches:
+            x = np.asarray([np.asarray(v, dtype="float64") for v in pdf["features"]], dtype="float64").reshape(len(pdf), p)
+            total = np.zeros(len(pdf))
+            for tree in model.trees:
+                total += tree_predict(x, tree)
+            out = pdf[list(key_cols)].copy()
+            out["score"] = total / len(model.trees)
+            yield out
+
+    return fn
+
+
+def predict(model: ExtraTreesModel, rows: DataFrame, keep=("gvkey", "datadate", "yr", "mo", "label")) -> DataFrame:
+    """Score rows with complete features using a broadcast copy of the forest."""
+    ship_package(rows.sparkSession)
+    keep = [c for c in keep if c in rows.columns]
+    schema = T.StructType([rows.schema[c] for c in keep] + [T.StructField("score", T.DoubleType())])
+    return rows.select(*keep, "features").mapInPandas(_score_fn(model, keep), schema)
+
+
+def model_table(spark, model: ExtraTreesModel) -> DataFrame:
+    """The forest as one node table."""
+    rows = []
+    for t, tree in enumerate(model.trees):
+        for i in range(len(tree["feature"])):
+            rows.append((t, i, int(tree["feature"][i]), float(tree["threshold"][i]), int(tree["left"][i]),
+                         int(tree["right"][i]), float(tree["value"][i]), float(tree["weight"][i])))
+    return spark.createDataFrame(
+        rows, "tree int, node int, feature int, threshold double, left int, right int, value double, weight double"
+    )

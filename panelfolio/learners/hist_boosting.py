@@ -1,0 +1,477 @@
+"""Histogram gradient boosting for squared error, distributed over Spark.
+
+The model starts from the mean label of the fitted rows; each iteration adds
+``learning_rate`` times a tree of at most ``max_leaves`` leaves grown best-first
+on binned features, with at least ``min_leaf`` rows per leaf.  A missing value
+has its own bin and each split sends it to the better side.  A fixed share of
+the training rows, chosen by a hash of the record key, is held out; fitting
+stops once no iteration of the last ``patience`` improves the held-out loss by
+more than ``tol``.
+
+Execution: the binned rows live in a persisted DataFrame of
+(holdout, y, bins, pred).  Every histogram is a ``mapInPandas`` pass that
+routes rows through the tree grown so far and emits per-partition sums by
+(node, feature, bin), followed by a ``groupBy`` sum, so only histograms reach
+the Spark driver.  Best-first growth is exact but batched: one pass computes the
+children of every frontier leaf that could still be split within the leaf
+budget, and the driver replays best-first order over the known candidates.
+After each tree one pass adds its values to ``pred``; the next root pass reads
+that new state, and the state is checkpointed every few iterations to keep the
+lineage short.
+"""
+
+from __future__ import annotations
+
+import heapq
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelfolio.learners.binning import MAX_BINS, bin_matrix, feature_edges
+from panelfolio.session import ship_package
+
+MISSING_BIN = MAX_BINS  # 255; real bins are 0..254
+N_BINS = MAX_BINS + 1
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("holdout", T.BooleanType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("bins", T.BinaryType()),
+        T.StructField("pred", T.DoubleType()),
+    ]
+)
+HIST_SCHEMA = "kind int, slot int, feature int, bin int, g double, n long"
+
+# With at most this many state partitions the per-partition histograms are
+# summed on the Spark driver; beyond it a groupBy sums them on executors.
+DIRECT_REDUCE_PARTITIONS = 64
+
+
+@dataclass
+class Tree:
+    """A fitted tree: node arrays, leaves have feature -1."""
+
+    feature: np.ndarray
+    threshold: np.ndarray  # bin index: bins <= threshold go left
+    missing_left: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+
+@dataclass
+class HistBoostingModel:
+    feature_names: list
+    edges: list
+    baseline: float
+    learning_rate: float
+    trees: list = field(default_factory=list)
+    curve: list = field(default_factory=list)  # (iteration, train_loss, holdout_loss)
+
+    @property
+    def n_iter(self) -> int:
+        return len(self.trees)
+
+
+def _bins_of(pdf: pd.DataFrame, p: int) -> np.ndarray:
+    raw = pdf["bins"].to_numpy()
+    return np.frombuffer(b"".join(raw), dtype=np.uint8).reshape(len(raw), p)
+
+
+def route(bins: np.ndarray, feature, threshold, missing_left, left, right) -> np.ndarray:
+    """Node reached by each row when following nodes whose feature is >= 0."""
+    node = np.zeros(len(bins), dtype=np.int64)
+    active = feature[node] >= 0
+    rows = np.arange(len(bins))
+    while active.any():
+        idx = rows[active]
+        nd = node[idx]
+        f = feature[nd]
+        b = bins[idx, f]
+        go_left = np.where(b == MISSING_BIN, missing_left[nd], b <= threshold[nd])
+        node[idx] = np.where(go_left, left[nd], right[nd])
+        active = feature[node] >= 0
+    return node
+
+
+def tree_values(bins: np.ndarray, tree: Tree) -> np.ndarray:
+    leaf = route(bins, tree.feature, tree.threshold, tree.missing_left, tree.left, tree.right)
+    return tree.value[leaf]
+
+
+def _hist_pass_fn(structure, targets, p, with_losses):
+    """mapInPandas function: histograms of ``targets`` nodes (and losses)."""
+    feature, threshold, missing_left, left, right = structure
+    slot_of = {t: i for i, t in enumerate(targets)}
+    n_slots = max(len(targets), 1)
+    lookup = np.full(len(feature), -1, dtype=np.int64)
+    for t, i in slot_of.items():
+        lookup[t] = i
+
+    def fn(batches):
+        acc_g = np.zeros(n_slots * p * N_BINS)
+        acc_n = np.zeros(n_slots * p * N_BINS, dtype=np.int64)
+        losses = np.zeros(4)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            bins = _bins_of(pdf, p)
+            y = pdf["y"].to_numpy()
+            pred = pdf["pred"].to_numpy()
+            hold = pdf["holdout"].to_numpy().astype(bool)
+            if with_losses:
+                r2 = (y - pred) ** 2
+                losses += [r2[~hold].sum(), (~hold).sum(), r2[hold].sum(), hold.sum()]
+            if not targets:
+                continue
+            fit = ~hold
+            bins_f, g = bins[fit], (pred - y)[fit]
+            node = route(bins_f, feature, threshold, missing_left, left, right)
+            slot = lookup[node]
+            keep = slot >= 0
+            if not keep.any():
+                continue
+            bins_k, g_k, slot_k = bins_f[keep], g[keep], slot[keep]
+            flat = (slot_k[:, None] * p + np.arange(p)[None, :]) * N_BINS + bins_k.astype(np.int64)
+            flat = flat.ravel()
+            acc_g += np.bincount(flat, weights=np.repeat(g_k, p), minlength=acc_g.size)
+            acc_n += np.bincount(flat, minlength=acc_n.size)
+        nz = np.nonzero(acc_n)[0]
+        slots, rem = np.divmod(nz, p * N_BINS)
+        feats, bns = np.divmod(rem, N_BINS)
+        out = pd.DataFrame(
+            {
+                "kind": np.zeros(len(nz), dtype=np.int32),
+                "slot": slots.astype(np.int32),
+                "feature": feats.astype(np.int32),
+                "bin": bns.astype(np.int32),
+                "g": acc_g[nz],
+                "n": acc_n[nz],
+            }
+        )
+        if with_losses:
+            loss = pd.DataFrame(
+                {
+                    "kind": np.ones(2, dtype=np.int32),
+                    "slot": np.zeros(2, dtype=np.int32),
+                    "feature": np.array([0, 1], dtype=np.int32),
+                    "bin": np.zeros(2, dtype=np.int32),
+                    "g": np.array([losses[0], losses[2]]),
+                    "n": np.array([losses[1], losses[3]], dtype=np.int64),
+                }
+            )
+            out = pd.concat([out, loss], ignore_index=True)
+        yield out
+
+    return fn
+
+
+def _apply_tree_fn(tree: Tree, p: int, lr: float):
+    def fn(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                yield pdf
+                continue
+            bins = _bins_of(pdf, p)
+            out = pdf.copy()
+            out["pred"] = pdf["pred"].to_numpy() + lr * tree_values(bins, tree)
+            yield out
+
+    return fn
+
+
+def _bin_fn(edges, p, baseline):
+    def fn(batches):
+        for pdf in batches:
+            x = np.asarray([np.asarray(v, dtype="float64") for v in pdf["features"]], dtype="float64").reshape(len(pdf), p)
+            b = bin_matrix(x, edges, MISSING_BIN)
+            yield pd.DataFrame(
+                {
+                    "holdout": pdf["holdout"].astype(bool),
+                    "y": pdf["label"].astype("float64"),
+                    "bins": [row.tobytes() for row in b],
+                    "pred": np.full(len(pdf), baseline),
+                }
+            )
+
+    return fn
+
+
+class _Grower:
+    """Best-first growth of one tree from histograms computed on Spark."""
+
+    def __init__(self, state: DataFrame, p: int, max_leaves: int, min_leaf: int, root_hist, n_root, g_root,
+                 direct: bool = False):
+        self.state = state
+        self.direct = direct
+        self.p = p
+        self.max_leaves = max_leaves
+        self.min_leaf = min_leaf
+        self.feature = [-1]
+        self.threshold = [0]
+        self.missing_left = [False]
+        self.left = [-1]
+        self.right = [-1]
+        self.n = [n_root]
+        self.g = [g_root]
+        self.best = [self._best_split(*root_hist, g_root, n_root)]
+        self.expanded = {}  # node -> (left child, right child)
+
+    def _best_split(self, hg, hn, G, N):
+        if N < 2 * self.min_leaf:
+            return None
+        cg = np.cumsum(hg[:, :MISSING_BIN], axis=1)
+        cn = np.cumsum(hn[:, :MISSING_BIN], axis=1)
+        mg = hg[:, MISSING_BIN][:, None]
+        mn = hn[:, MISSING_BIN][:, None]
+        parent = G * G / N
+        best = None
+        for miss_left in (False, True):
+            gl = cg + (mg if miss_left else 0.0)
+            nl = cn + (mn if miss_left else 0)
+            gr, nr = G - gl, N - nl
+            ok = (nl >= self.min_leaf) & (nr >= self.min_leaf)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = np.where(ok, gl * gl / np.maximum(nl, 1) + gr * gr / np.maximum(nr, 1) - parent, -np.inf)
+            f, t = np.unravel_index(np.argmax(gain), gain.shape)
+            if gain[f, t] > 0 and (best is None or gain[f, t] > best[0]):
+                no_missing = hn[f, MISSING_BIN] == 0
+                ml = bool(nl[f, t] >= nr[f, t]) if no_missing else miss_left
+                best = (float(gain[f, t]), int(f), int(t), ml, float(gl[f, t]), int(nl[f, t]))
+        return best
+
+    def _structure(self, extra_splits):
+        feature = np.array(self.feature, dtype=np.int64)
+        threshold = np.array(self.threshold, dtype=np.int64)
+        missing_left = np.array(self.missing_left, dtype=bool)
+        left = np.array(self.left, dtype=np.int64)
+        right = np.array(self.right, dtype=np.int64)
+        return feature, threshold, missing_left, left, right
+
+    def _expand(self, nodes):
+        """Create children for ``nodes`` and compute their histograms in one pass."""
+        targets = []
+        for nd in nodes:
+            _, f, t, ml, gl, nl = self.best[nd]
+            l_id, r_id = len(self.feature), len(self.feature) + 1
+            for _ in range(2):
+                self.feature.append(-1)
+                self.threshold.append(0)
+                self.missing_left.append(False)
+                self.left.append(-1)
+                self.right.append(-1)
+                self.best.append(None)
+            self.n += [nl, self.n[nd] - nl]
+            self.g += [gl, self.g[nd] - gl]
+            self.feature[nd], self.threshold[nd], self.missing_left[nd] = f, t, ml
+            self.left[nd], self.right[nd] = l_id, r_id
+            self.expanded[nd] = (l_id, r_id)
+            targets += [l_id, r_id]
+        hist = _histograms(self.state, self._structure(None), targets, self.p, False, self.direct)[0]
+        for i, c in enumerate(targets):
+            hg, hn = hist[i]
+            self.best[c] = self._best_split(hg, hn, self.g[c], self.n[c])
+
+    def grow(self) -> list:
+        """Return the list of nodes split in best-first order."""
+        heap = []
+        if self.best[0] is not None:
+            heapq.heappush(heap, (-self.best[0][0], 0))
+        taken = []
+        n_leaves = 1
+        while heap and n_leaves < self.max_leaves:
+            _, nd = heap[0]
+            if nd not in self.expanded:
+                budget = self.max_leaves - n_leaves
+                candidates = [x for _, x in heapq.nsmallest(budget, heap) if x not in self.expanded]
+                self._expand(candidates)
+            heapq.heappop(heap)
+            taken.append(nd)
+            n_leaves += 1
+            for c in self.expanded[nd]:
+                if self.best[c] is not None:
+                    heapq.heappush(heap, (-self.best[c][0], c))
+        return taken
+
+    def tree(self, taken) -> Tree:
+        """The tree of the splits taken; leaf values are unscaled mean residuals."""
+        real = set(taken)
+        order, remap, stack = [], {}, [0]
+        while stack:
+            nd = stack.pop()
+            remap[nd] = len(order)
+            order.append(nd)
+            if nd in real:
+                stack += [self.right[nd], self.left[nd]]
+        m = len(order)
+        tree = Tree(
+            feature=np.full(m, -1, dtype=np.int64),
+            threshold=np.zeros(m, dtype=np.int64),
+            missing_left=np.zeros(m, dtype=bool),
+            left=np.full(m, -1, dtype=np.int64),
+            right=np.full(m, -1, dtype=np.int64),
+            value=np.zeros(m),
+        )
+        for nd in order:
+            i = remap[nd]
+            tree.value[i] = -self.g[nd] / self.n[nd]
+            if nd in real:
+                tree.feature[i] = self.feature[nd]
+                tree.threshold[i] = self.threshold[nd]
+                tree.missing_left[i] = self.missing_left[nd]
+                tree.left[i] = remap[self.left[nd]]
+                tree.right[i] = remap[self.right[nd]]
+        return tree
+
+
+def _histograms(state: DataFrame, structure, targets, p: int, with_losses: bool, direct: bool = False):
+    fn = _hist_pass_fn(structure, targets, p, with_losses)
+    parts = state.mapInPandas(fn, HIST_SCHEMA)
+    keys = ["kind", "slot", "feature", "bin"]
+    if direct:
+        pdf = parts.toArrow().to_pandas().groupby(keys, as_index=False)[["g", "n"]].sum()
+    else:
+        summed = parts.groupBy(*keys).agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
+        pdf = summed.toPandas()
+    hists = []
+    h = pdf[pdf["kind"] == 0]
+    for i in range(len(targets)):
+        hg = np.zeros((p, N_BINS))
+        hn = np.zeros((p, N_BINS), dtype=np.int64)
+        part = h[h["slot"] == i]
+        hg[part["feature"].to_numpy(), part["bin"].to_numpy()] = part["g"].to_numpy()
+        hn[part["feature"].to_numpy(), part["bin"].to_numpy()] = part["n"].to_numpy()
+        hists.append((hg, hn))
+    losses = None
+    if with_losses:
+        lp = pdf[pdf["kind"] == 1].set_index("feature")
+        tr = lp.loc[0] if 0 in lp.index else None
+        ho = lp.loc[1] if 1 in lp.index else None
+        train_loss = 0.5 * tr["g"] / tr["n"] if tr is not None and tr["n"] > 0 else float("nan")
+        hold_loss = 0.5 * ho["g"] / ho["n"] if ho is not None and ho["n"] > 0 else float("nan")
+        losses = (float(train_loss), float(hold_loss))
+    return hists, losses
+
+
+def _stalled(holdout_losses, j: int, patience: int, tol: float) -> bool:
+    if j < patience:
+        return False
+    reference = holdout_losses[j - patience]
+    recent = holdout_losses[j - patience + 1: j + 1]
+    return not any(h < reference - tol for h in recent)
+
+
+def holdout_flag(seed: int, share_tenths: int = 1, keys=("gvkey", "datadate")) -> F.Column:
+    """A fixed ``share_tenths`` / 10 of rows, chosen by a hash of the record key."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(10)) < F.lit(share_tenths)
+
+
+def fit(
+    train: DataFrame,
+    feature_names,
+    max_iter: int = 150,
+    learning_rate: float = 0.1,
+    max_leaves: int = 31,
+    min_leaf: int = 150,
+    patience: int = 10,
+    tol: float = 1e-7,
+    early_stopping: bool = True,
+    seed: int = 42,
+    checkpoint_every: int = 10,
+) -> HistBoostingModel:
+    """Fit on ``train`` rows (gvkey, datadate, features array, label)."""
+    spark = train.sparkSession
+    ship_package(spark)
+    names = list(feature_names)
+    p = len(names)
+    edges_by_name = feature_edges(train, names)
+    edges = [edges_by_name[n] for n in names]
+
+    hold = holdout_flag(seed) if early_stopping else F.lit(False)
+    rows = train.select("features", "label", hold.alias("holdout"))
+    baseline = rows.where(~F.col("holdout")).agg(F.avg("label")).first()[0]
+    baseline = float(baseline) if baseline is not None else 0.0
+    state = rows.mapInPandas(_bin_fn(edges, p, baseline), STATE_SCHEMA).persist()
+    direct = state.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS
+
+    model = HistBoostingModel(names, edges, baseline, learning_rate)
+    holdout_losses = []
+    previous = None
+    for it in range(max_iter + 1):
+        structure = (np.array([-1]), np.array([0]), np.array([False]), np.array([-1]), np.array([-1]))
+        hists, losses = _histograms(state, structure, [0], p, True, direct)
+        if previous is not None:
+            previous.unpersist()
+            previous = None
+        model.curve.append((it, losses[0], losses[1]))
+        holdout_losses.append(losses[1])
+        if it == max_iter or (early_stopping and _stalled(holdout_losses, it, patience, tol)):
+            break
+        hg, hn = hists[0]
+        n_root = int(hn[0].sum())
+        g_root = float(hg[0].sum())
+        if n_root == 0:
+            break
+        grower = _Grower(state, p, max_leaves, min_leaf, (hg, hn), n_root, g_root, direct)
+        tree = grower.tree(grower.grow())
+        model.trees.append(tree)
+        previous = state
+        state = state.mapInPandas(_apply_tree_fn(tree, p, learning_rate), STATE_SCHEMA)
+        if checkpoint_every and (it + 1) % checkpoint_every == 0:
+            state = state.checkpoint(eager=True).persist()
+        else:
+            state = state.persist()
+    state.unpersist()
+    if previous is not None:
+        previous.unpersist()
+    return model
+
+
+def _score_fn(model: HistBoostingModel, key_cols):
+    p = len(model.feature_names)
+
+    def fn(batches):
+        for pdf in batches:
+            x = np.asarray([np.asarray(v, dtype="float64") for v in pdf["features"]], dtype="float64").reshape(len(pdf), p)
+            bins = bin_matrix(x, model.edges, MISSING_BIN)
+            score = np.full(len(pdf), model.baseline)
+            for tree in model.trees:
+                score += model.learning_rate * tree_values(bins, tree)
+            out = pdf[list(key_cols)].copy()
+            out["score"] = score
+            yield out
+
+    return fn
+
+
+def predict(model: HistBoostingModel, rows: DataFrame, keep=("gvkey", "datadate", "yr", "mo", "label")) -> DataFrame:
+    """Score rows with a broadcast copy of the model (trees and edges are small)."""
+    ship_package(rows.sparkSession)
+    keep = [c for c in keep if c in rows.columns]
+    schema = T.StructType([rows.schema[c] for c in keep] + [T.StructField("score", T.DoubleType())])
+    return rows.select(*keep, "features").mapInPandas(_score_fn(model, keep), schema)
+
+
+def model_tables(spark, model: HistBoostingModel):
+    """The fitted model as three small tables: trees, bin edges and settings."""
+    nodes = []
+    for t, tree in enumerate(model.trees):
+        for i in range(len(tree.value)):
+            nodes.append((t, i, int(tree.feature[i]), int(tree.threshold[i]), bool(tree.missing_left[i]),
+                          int(tree.left[i]), int(tree.right[i]), float(tree.value[i])))
+    trees = spark.createDataFrame(
+        nodes, "tree int, node int, feature int, bin int, missing_left boolean, left int, right int, value double"
+    )
+    edges = spark.createDataFrame(
+        [(n, j + 1, float(e)) for n, arr in zip(model.feature_names, model.edges) for j, e in enumerate(arr)],
+        "feature string, edge_index int, edge double",
+    )
+    meta = spark.createDataFrame(
+        [(model.baseline, model.learning_rate, model.n_iter)], "baseline double, learning_rate double, n_iter int"
+    )
+    return trees, edges, meta

@@ -1,0 +1,95 @@
+"""Regression trees and random forests from Spark MLlib.
+
+MLlib grows trees level by level on executors and keeps only the trees on the
+Spark driver.  Its defaults differ from the study's, so every setting is
+explicit: depth up to MLlib's limit of 30, 256 candidate thresholds per
+feature, every feature considered at every split, and a fixed seed.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_DEPTH = 30
+MAX_BINS = 256
+DEFAULT_SEED = 20160101
+
+
+def with_vector(df: DataFrame, features: str = "features", out: str = "fv") -> DataFrame:
+    """The learners' input: the feature array as an MLlib vector."""
+    return df.withColumn(out, array_to_vector(F.col(features)))
+
+
+def _check_complete(df: DataFrame) -> None:
+    missing = df.where(~F.forall("features", lambda x: x.isNotNull()) | F.col("label").isNull()).limit(1).count()
+    if missing:
+        raise ValueError("trees are fitted on complete rows only: a feature or the label is missing")
+
+
+def fit_decision_tree(
+    train: DataFrame, min_leaf: int = 75, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = DEFAULT_SEED
+) -> DecisionTreeRegressionModel:
+    """One squared-error tree whose every leaf holds at least ``min_leaf`` rows."""
+    _check_complete(train)
+    learner = DecisionTreeRegressor(
+        featuresCol="fv",
+        labelCol="label",
+        predictionCol="score",
+        leafCol="leaf",
+        minInstancesPerNode=min_leaf,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        minInfoGain=0.0,
+        impurity="variance",
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=1024,
+        seed=seed,
+    )
+    return learner.fit(with_vector(train))
+
+
+def fit_random_forest(
+    train: DataFrame,
+    trees: int = 150,
+    min_leaf: int = 150,
+    fraction: float = 0.5,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    seed: int = DEFAULT_SEED,
+) -> RandomForestRegressionModel:
+    """``trees`` trees, each on a bootstrap sample of ``fraction`` of the rows, averaged."""
+    _check_complete(train)
+    learner = RandomForestRegressor(
+        featuresCol="fv",
+        labelCol="label",
+        predictionCol="score",
+        numTrees=trees,
+        minInstancesPerNode=min_leaf,
+        subsamplingRate=fraction,
+        bootstrap=True,
+        featureSubsetStrategy="all",
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        impurity="variance",
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=1024,
+        seed=seed,
+    )
+    return learner.fit(with_vector(train))
+
+
+def predict(model, rows: DataFrame, keep=("gvkey", "datadate", "yr", "mo", "label")) -> DataFrame:
+    """Score ``rows`` with a fitted MLlib model; adds ``score`` (and ``leaf`` for a tree)."""
+    out = model.transform(with_vector(rows))
+    extra = ["leaf"] if "leaf" in out.columns else []
+    return out.select(*[c for c in keep if c in out.columns], "score", *extra)
