@@ -165,13 +165,7 @@ def write_prepared(store: TableStore, prepared: DataFrame, name: str = "prepared
     Dynamic partition overwrite makes a rerun into the same store replace only
     the months it writes.
     """
-    spark = store.spark
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return store.write(prepared, name, partition_by=("yr", "mo"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return store.write(prepared, name, partition_by=("yr", "mo"), replace_partitions=True)
 
 
 def run_prepare_panel(spark: SparkSession, tables_dir: str) -> DataFrame:

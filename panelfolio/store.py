@@ -36,11 +36,18 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the table read back."""
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] | list[str] = (),
+              replace_partitions: bool = False) -> DataFrame:
+        """Write ``df`` as table ``name`` and return the table read back.
+
+        With ``replace_partitions`` a second write of the same table replaces
+        only the partitions it holds.
+        """
         target = self.path(name)
         mode = "overwrite" if name in self._written else "errorifexists"
         writer = df.write.mode(mode)
+        if replace_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
