@@ -27,13 +27,18 @@ class Versions:
     current: DataFrame
     key_status: DataFrame
     quarantine: DataFrame
+    distinct_rows: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached distinct rows of a ``persist=True`` reduction."""
+        self.distinct_rows.unpersist()
 
 
 def _any_null(cols) -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def reduce_versions(df: DataFrame, keys, ts: str, columns=None) -> Versions:
+def reduce_versions(df: DataFrame, keys, ts: str, columns=None, persist: bool = False) -> Versions:
     """Reduce ``df`` to one current row per ``keys``.
 
     ``current``: the kept rows, with ``columns`` unchanged.
@@ -42,14 +47,20 @@ def reduce_versions(df: DataFrame, keys, ts: str, columns=None) -> Versions:
     ``latest_versions`` and ``conflict``.
     ``quarantine``: one row per left-out input row (copies listed each time)
     with the keys, ``ts`` and ``reason``: ``null_<key>``, ``superseded`` or
-    ``conflict``.
+    ``conflict``.  A row without a delivery time is treated like a row without
+    a key.  With ``persist``, the distinct rows are cached so that several
+    outputs of one reduction share one shuffle of the full rows.
     """
     keys = list(keys)
     columns = list(columns or df.columns)
-    keyed = df.where(~_any_null(keys))
+    # Both branches below start from the same filtered rows, so Spark reuses
+    # the one shuffle of the full rows instead of scanning twice.
+    keyed = df.where(~_any_null(keys + [ts]))
 
     # Identical rows collapse; grouping treats null = null and NaN = NaN.
     distinct_rows = keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if persist:
+        distinct_rows = distinct_rows.persist()
 
     per_delivery = distinct_rows.groupBy(*keys, ts).agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
@@ -77,17 +88,12 @@ def reduce_versions(df: DataFrame, keys, ts: str, columns=None) -> Versions:
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
         .select(*keys, ts, "reason")
     )
-    null_keys = [
-        df.where(F.col(k).isNull()).select(*keys, ts, F.lit(f"null_{k}").alias("reason"))
-        for k in keys
-    ]
     # A row with several null keys is listed once, under its first null key.
-    if len(null_keys) > 1:
-        exclusive = []
-        for i, k in enumerate(keys):
-            earlier = [F.col(e).isNotNull() for e in keys[:i]]
-            cond = reduce(lambda a, b: a & b, earlier, F.col(k).isNull())
-            exclusive.append(df.where(cond).select(*keys, ts, F.lit(f"null_{k}").alias("reason")))
-        null_keys = exclusive
+    null_keys = []
+    required = keys + [ts]
+    for i, k in enumerate(required):
+        earlier = [F.col(e).isNotNull() for e in required[:i]]
+        cond = reduce(lambda a, b: a & b, earlier, F.col(k).isNull())
+        null_keys.append(df.where(cond).select(*keys, ts, F.lit(f"null_{k}").alias("reason")))
     quarantine = reduce(DataFrame.unionByName, null_keys, left_out)
-    return Versions(current=current, key_status=key_status, quarantine=quarantine)
+    return Versions(current=current, key_status=key_status, quarantine=quarantine, distinct_rows=distinct_rows)

@@ -180,9 +180,12 @@ def run_monthly_risk_free(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_current_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current predictions and the conflicting rows; return the former."""
     store = TableStore.for_run(spark, "current_predictions")
-    versions = prediction_versions(read_predictions(spark, tables_dir))
+    versions = reduce_versions(read_predictions(spark, tables_dir), C.PANEL_KEYS, "scored_at", C.PREDICTION_COLUMNS,
+                               persist=True)
     store.write(versions.quarantine.where(F.col("reason") == "conflict"), "prediction_quarantine")
-    return store.write(versions.current, "current_predictions")
+    current = store.write(versions.current, "current_predictions")
+    versions.release()
+    return current
 
 
 def run_unmatched_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from panelfolio.sources.tables import read_index, read_panel
 from panelfolio.store import TableStore
 
 
-def panel_versions(panel: DataFrame) -> Versions:
-    return reduce_versions(panel, C.PANEL_KEYS, "loaded_at", C.PANEL_COLUMNS)
+def panel_versions(panel: DataFrame, persist: bool = False) -> Versions:
+    return reduce_versions(panel, C.PANEL_KEYS, "loaded_at", C.PANEL_COLUMNS, persist=persist)
 
 
 def current_panel(panel: DataFrame) -> DataFrame:
@@ -130,9 +130,11 @@ def preview(prepared: DataFrame, n: int = 5) -> DataFrame:
 def run_current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current panel and its quarantine; return the current panel."""
     store = TableStore.for_run(spark, "current_panel")
-    versions = panel_versions(read_panel(spark, tables_dir))
+    versions = panel_versions(read_panel(spark, tables_dir), persist=True)
     store.write(panel_quarantine(versions), "panel_quarantine")
-    return store.write(versions.current, "current_panel")
+    current = store.write(versions.current, "current_panel")
+    versions.release()
+    return current
 
 
 def run_panel_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,9 +165,12 @@ def write_prepared(store: TableStore, prepared: DataFrame, name: str = "prepared
     """Write prepared rows partitioned by yr and mo.
 
     Dynamic partition overwrite makes a rerun into the same store replace only
-    the months it writes.
+    the months it writes.  Range partitioning by (yr, mo, gvkey) gives each
+    task a run of consecutive months, so few files are written per month, and
+    a month too large for one task is still split by company.
     """
-    return store.write(prepared, name, partition_by=("yr", "mo"), replace_partitions=True)
+    spread = prepared.repartitionByRange(store.spark.sparkContext.defaultParallelism, "yr", "mo", "gvkey")
+    return store.write(spread, name, partition_by=("yr", "mo"), replace_partitions=True)
 
 
 def run_prepare_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
