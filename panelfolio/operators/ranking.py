@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelfolio.operators.portfolio import bounded_broadcast
+
+# Quantile buckets of distinct scores per period for the full ranking.
+RANK_BUCKETS = 64
+
 
 def _window(by, score: str):
     return Window.partitionBy(*by).orderBy(F.col(score).desc_nulls_last())
@@ -48,3 +53,33 @@ def top_k(df: DataFrame, k: int, score: str = "score", by=("model", "yr", "mo"),
         F.col("_first") <= F.lit(k)
     )
     return average_rank(survivors.drop("_first"), score, by, out).where(F.col(out) <= F.lit(float(k)))
+
+
+def average_rank_by_counts(
+    df: DataFrame, score: str = "score", by=("model", "yr", "mo"), out: str = "score_rank", buckets: int = RANK_BUCKETS
+) -> DataFrame:
+    """The same ranks as :func:`average_rank`, computed from per-score counts.
+
+    A row's average rank is the number of rows scoring higher plus the mean
+    position of its tie group, (count + 1) / 2.  Tied rows collapse map-side
+    into one count per distinct score; the distinct scores of each period are
+    cut into quantile buckets, so prefix sums run per bucket in parallel
+    instead of sorting a whole period in one task.  Counts are exact; the
+    approximate quantiles only balance the buckets.
+    """
+    by = list(by)
+    counts = df.where(F.col(score).isNotNull()).groupBy(*by, score).agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy(*by).agg(F.percentile_approx(score, probs, 1000).alias("_edges"))
+    bucketed = counts.join(bounded_broadcast(edges), by).withColumn(
+        "_b", F.size(F.filter("_edges", lambda e: e < F.col(score)))
+    ).drop("_edges")
+    per_bucket = bucketed.groupBy(*by, "_b").agg(F.sum("_n").alias("_bn"))
+    above = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_above", F.coalesce(F.sum("_bn").over(above), F.lit(0)))
+    inside = Window.partitionBy(*by, "_b").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    within = bucketed.withColumn("_higher", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    ranks = within.join(per_bucket.select(*by, "_b", "_above"), by + ["_b"]).select(
+        *by, score, ((F.col("_above") + F.col("_higher")).cast("double") + (F.col("_n") + 1) / 2.0).alias(out)
+    )
+    return df.join(ranks, by + [score], "left")

@@ -18,7 +18,7 @@ from panelfolio.operators.portfolio import (
     monthly_risk_free,
     portfolio_returns,
 )
-from panelfolio.operators.ranking import average_rank, top_k
+from panelfolio.operators.ranking import average_rank_by_counts, top_k
 from panelfolio.operators.stats import mean_significance, performance_summary
 from panelfolio.operators.versions import Versions, reduce_versions
 from panelfolio.plans.universe import current_panel, prepared_rows
@@ -112,6 +112,40 @@ def holdings_size(scored: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def holdings_turnover(held: DataFrame) -> DataFrame:
+    """Per model and held month: holdings, holdings also held the month before, and turnover.
+
+    ``turnover`` = 1 - n_kept / n_held; null for a model's first held month,
+    since there is no earlier portfolio to compare with.  The month before is
+    the calendar month before, so a gap month counts as a full turnover.
+    """
+    month_index = F.col("yr") * 12 + F.col("mo") - 1
+    now = held.select("model", "gvkey", "yr", "mo", month_index.alias("_m")).distinct()
+    before = now.select("model", "gvkey", (F.col("_m") + 1).alias("_m"), F.lit(1).alias("_kept"))
+    flagged = now.join(before, ["model", "gvkey", "_m"], "left")
+    per_month = flagged.groupBy("model", "yr", "mo").agg(
+        F.count(F.lit(1)).alias("n_held"), F.count("_kept").alias("n_kept")
+    )
+    first = per_month.groupBy("model").agg(F.min(F.col("yr") * 12 + F.col("mo")).alias("_first"))
+    out = per_month.join(first, "model").select(
+        "model", "yr", "mo", "n_held", "n_kept",
+        F.when(F.col("yr") * 12 + F.col("mo") > F.col("_first"),
+               1.0 - F.col("n_kept") / F.col("n_held")).alias("turnover"),
+    )
+    return out
+
+
+def industry_exposure(held: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Per model, month and two-digit industry: holdings and their share of the month's holdings."""
+    industries = prepared.select("gvkey", "datadate", "sic_2")
+    tagged = held.join(industries, ["gvkey", "datadate"], "inner")
+    counts = tagged.groupBy("model", "yr", "mo", "sic_2").agg(F.count(F.lit(1)).alias("n_held"))
+    totals = held.groupBy("model", "yr", "mo").agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(totals, ["model", "yr", "mo"]).select(
+        "model", "yr", "mo", "sic_2", "n_held", (F.col("n_held") / F.col("_total")).alias("weight")
+    )
+
+
 def significance_table(perf: DataFrame, y: str) -> DataFrame:
     """Per model with performance rows: the intercept test of ``y``."""
     models = perf.select("model").distinct()
@@ -198,7 +232,9 @@ def run_attach_outside_scores(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_average_rank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return average_rank(OutsideScores(spark, tables_dir).scored(), "score", ("model", "yr", "mo"))
+    scored_rows = OutsideScores(spark, tables_dir).scored()
+    ranked = average_rank_by_counts(scored_rows, "score", ("model", "yr", "mo"))
+    return ranked.select("model", "gvkey", "datadate", "yr", "mo", "score", "ret", "score_rank")
 
 
 def run_top_k_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,3 +293,12 @@ def run_excess_return_significance(spark: SparkSession, tables_dir: str) -> Data
 
 def run_active_return_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return significance_table(OutsideScores(spark, tables_dir).performance(), "active_ret")
+
+
+def run_holdings_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holdings_turnover(OutsideScores(spark, tables_dir).holdings())
+
+
+def run_industry_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flow = OutsideScores(spark, tables_dir)
+    return industry_exposure(flow.holdings(), prepared_rows(flow.current()))

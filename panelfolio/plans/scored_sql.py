@@ -134,3 +134,26 @@ SELECT m.model, m.n_months_scored, count(r.model) AS n_months_held,
 FROM months m LEFT JOIN returns r ON m.model = r.model GROUP BY m.model, m.n_months_scored
 """
 
+
+HOLDINGS_TURNOVER_SQL = f"""
+WITH {HOLDINGS_CTE},
+held AS (SELECT DISTINCT model, gvkey, yr, mo, yr * 12 + mo - 1 AS m FROM holdings),
+months AS (
+  SELECT h.model, h.yr, h.mo, count(*) AS n_held,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM held p WHERE p.model = h.model AND p.gvkey = h.gvkey
+                                        AND p.m = h.m - 1)) AS n_kept
+  FROM held h GROUP BY h.model, h.yr, h.mo),
+firsts AS (SELECT model, min(yr * 12 + mo) AS f FROM months GROUP BY model)
+SELECT m.model, m.yr, m.mo, m.n_held, m.n_kept,
+       CASE WHEN m.yr * 12 + m.mo > f.f THEN 1.0 - m.n_kept / m.n_held END AS turnover
+FROM months m JOIN firsts f ON m.model = f.model
+"""
+
+INDUSTRY_EXPOSURE_SQL = f"""
+WITH {HOLDINGS_CTE},
+tagged AS (SELECT h.model, h.yr, h.mo, p.sic_2 FROM holdings h
+           JOIN prepared p ON h.gvkey = p.gvkey AND h.datadate = p.datadate)
+SELECT model, yr, mo, sic_2, count(*) AS n_held,
+       count(*) / sum(count(*)) OVER (PARTITION BY model, yr, mo) AS weight
+FROM tagged GROUP BY model, yr, mo, sic_2
+"""

@@ -38,6 +38,8 @@ CASES = [
     ("monthly_performance", S.run_monthly_performance, SQ.MONTHLY_PERFORMANCE_SQL),
     ("score_tie_profile", S.run_score_tie_profile, SQ.SCORE_TIE_PROFILE_SQL),
     ("holdings_size_summary", S.run_holdings_size_summary, SQ.HOLDINGS_SIZE_SUMMARY_SQL),
+    ("holdings_turnover", S.run_holdings_turnover, SQ.HOLDINGS_TURNOVER_SQL),
+    ("industry_exposure", S.run_industry_exposure, SQ.INDUSTRY_EXPOSURE_SQL),
 ]
 
 

@@ -10,7 +10,7 @@ from panelfolio.functions.tdist import t_quantile, t_two_sided_p
 from panelfolio.operators.features import LabelLeakError, assemble_features, check_features
 from panelfolio.operators.panel import normalise_missing, price_screen, split_by_year, add_period
 from panelfolio.operators.portfolio import daily_risk_free, join_benchmark, join_risk_free, monthly_risk_free
-from panelfolio.operators.ranking import average_rank, top_k
+from panelfolio.operators.ranking import average_rank, average_rank_by_counts, top_k
 from panelfolio.operators.stats import mean_significance, performance_summary, sharpe_ratio
 from panelfolio.operators.versions import reduce_versions
 
@@ -26,8 +26,9 @@ RANK_CASES = [
 def test_average_rank_and_top_k(spark, scores, ranks, kept):
     rows = [("m", 2020, 1, i, None if s is None else float(s)) for i, s in enumerate(scores)]
     df = spark.createDataFrame(rows, "model string, yr int, mo int, id int, score double")
-    got = {r.id: r.score_rank for r in average_rank(df).collect()}
-    assert [got[i] for i in range(len(scores))] == ranks
+    for ranker in (average_rank, average_rank_by_counts):
+        got = {r.id: r.score_rank for r in ranker(df).collect()}
+        assert [got[i] for i in range(len(scores))] == ranks
     assert top_k(df, 3).count() == kept
 
 
@@ -44,6 +45,19 @@ def test_top_k_equals_filter_on_average_rank(spark):
         assert a == b
 
 
+def test_rank_by_counts_equals_window_rank_with_many_buckets(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [("m", 2020, mo, i, float(rnd.randint(0, 300)) if rnd.random() > 0.05 else None)
+            for mo in range(1, 3) for i in range(2000)]
+    rows += [("m", 2020, 3, i, 1.0) for i in range(500)]
+    df = spark.createDataFrame(rows, "model string, yr int, mo int, id int, score double")
+    a = {(r.mo, r.id): r.score_rank for r in average_rank(df).collect()}
+    b = {(r.mo, r.id): r.score_rank for r in average_rank_by_counts(df, buckets=16).collect()}
+    assert a == b
+
+
 def test_top_k_plan_limits_each_group_before_the_shuffle(spark):
     df = spark.createDataFrame([("m", 2020, 1, i, float(i % 7)) for i in range(50)],
                                "model string, yr int, mo int, id int, score double")
