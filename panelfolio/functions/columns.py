@@ -19,9 +19,12 @@ def is_missing(c: Column | str) -> Column:
 
 
 def passes_floor(c: Column | str, floor: float) -> Column:
-    """``c >= floor`` where null and NaN fail (Spark orders NaN above every number)."""
+    """``c >= floor`` where null and NaN fail (Spark orders NaN above every number).
+
+    Never null; the null test and the comparison are pushed to Parquet scans.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce((c >= F.lit(floor)) & ~F.isnan(c), F.lit(False))
+    return c.isNotNull() & ~F.isnan(c) & (c >= F.lit(floor))
 
 
 def year_of(c: Column | str) -> Column:

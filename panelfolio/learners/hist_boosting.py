@@ -46,6 +46,7 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 HIST_SCHEMA = "kind int, slot int, feature int, bin int, g double, n long"
+DENSE_SCHEMA = "g binary, n binary, losses binary"
 
 # With at most this many state partitions the per-partition histograms are
 # summed on the Spark driver; beyond it a groupBy sums them on executors.
@@ -104,8 +105,13 @@ def tree_values(bins: np.ndarray, tree: Tree) -> np.ndarray:
     return tree.value[leaf]
 
 
-def _hist_pass_fn(structure, targets, p, with_losses):
-    """mapInPandas function: histograms of ``targets`` nodes (and losses)."""
+def _hist_pass_fn(structure, targets, p, with_losses, dense=False):
+    """mapInPandas function: histograms of ``targets`` nodes (and losses).
+
+    ``dense`` emits one row per partition holding the whole histogram as
+    bytes, for summing on the Spark driver; otherwise one row per non-empty
+    (node, feature, bin), for summing with a groupBy.
+    """
     feature, threshold, missing_left, left, right = structure
     slot_of = {t: i for i, t in enumerate(targets)}
     n_slots = max(len(targets), 1)
@@ -141,6 +147,9 @@ def _hist_pass_fn(structure, targets, p, with_losses):
             flat = flat.ravel()
             acc_g += np.bincount(flat, weights=np.repeat(g_k, p), minlength=acc_g.size)
             acc_n += np.bincount(flat, minlength=acc_n.size)
+        if dense:
+            yield pd.DataFrame({"g": [acc_g.tobytes()], "n": [acc_n.tobytes()], "losses": [losses.tobytes()]})
+            return
         nz = np.nonzero(acc_n)[0]
         slots, rem = np.divmod(nz, p * N_BINS)
         feats, bns = np.divmod(rem, N_BINS)
@@ -329,15 +338,32 @@ class _Grower:
         return tree
 
 
+def _dense_histograms(state: DataFrame, structure, targets, p: int):
+    fn = _hist_pass_fn(structure, targets, p, True, dense=True)
+    table = state.mapInPandas(fn, DENSE_SCHEMA).toArrow()
+    size = max(len(targets), 1) * p * N_BINS
+    g, n, losses = np.zeros(size), np.zeros(size, dtype=np.int64), np.zeros(4)
+    for gb, nb, lb in zip(table.column("g").to_pylist(), table.column("n").to_pylist(),
+                          table.column("losses").to_pylist()):
+        g += np.frombuffer(gb, dtype=np.float64)
+        n += np.frombuffer(nb, dtype=np.int64)
+        losses += np.frombuffer(lb, dtype=np.float64)
+    g = g.reshape(max(len(targets), 1), p, N_BINS)
+    n = n.reshape(max(len(targets), 1), p, N_BINS)
+    hists = [(g[i], n[i]) for i in range(len(targets))]
+    train_loss = 0.5 * losses[0] / losses[1] if losses[1] > 0 else float("nan")
+    hold_loss = 0.5 * losses[2] / losses[3] if losses[3] > 0 else float("nan")
+    return hists, (float(train_loss), float(hold_loss))
+
+
 def _histograms(state: DataFrame, structure, targets, p: int, with_losses: bool, direct: bool = False):
+    if direct:
+        return _dense_histograms(state, structure, targets, p)
     fn = _hist_pass_fn(structure, targets, p, with_losses)
     parts = state.mapInPandas(fn, HIST_SCHEMA)
     keys = ["kind", "slot", "feature", "bin"]
-    if direct:
-        pdf = parts.toArrow().to_pandas().groupby(keys, as_index=False)[["g", "n"]].sum()
-    else:
-        summed = parts.groupBy(*keys).agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
-        pdf = summed.toPandas()
+    summed = parts.groupBy(*keys).agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
+    pdf = summed.toPandas()
     hists = []
     h = pdf[pdf["kind"] == 0]
     for i in range(len(targets)):
