@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfolio.session import ship_package
+from panelfolio.session import ensure_checkpoint_dir, ship_package
 
 DIRECT_REDUCE_PARTITIONS = 64
 TREE_CHUNK = 16
@@ -313,6 +313,7 @@ def fit(
     """Fit on complete training rows (keys, features array, label)."""
     spark = train.sparkSession
     ship_package(spark)
+    ensure_checkpoint_dir(spark)
     names = list(feature_names)
     p = len(names)
     rows = train.select(F.xxhash64(*[F.col(k) for k in keys]).alias("h"), "features", "label")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfolio.learners.binning import MAX_BINS, bin_matrix, feature_edges
-from panelfolio.session import ship_package
+from panelfolio.session import ensure_checkpoint_dir, ship_package
 
 MISSING_BIN = MAX_BINS  # 255; real bins are 0..254
 N_BINS = MAX_BINS + 1
@@ -254,7 +254,7 @@ class _Grower:
                 best = (float(gain[f, t]), int(f), int(t), ml, float(gl[f, t]), int(nl[f, t]))
         return best
 
-    def _structure(self, extra_splits):
+    def _structure(self):
         feature = np.array(self.feature, dtype=np.int64)
         threshold = np.array(self.threshold, dtype=np.int64)
         missing_left = np.array(self.missing_left, dtype=bool)
@@ -281,7 +281,7 @@ class _Grower:
             self.left[nd], self.right[nd] = l_id, r_id
             self.expanded[nd] = (l_id, r_id)
             targets += [l_id, r_id]
-        hist = _histograms(self.state, self._structure(None), targets, self.p, False, self.direct)[0]
+        hist = _histograms(self.state, self._structure(), targets, self.p, False, self.direct)[0]
         for i, c in enumerate(targets):
             hg, hn = hist[i]
             self.best[c] = self._best_split(hg, hn, self.g[c], self.n[c])
@@ -296,8 +296,12 @@ class _Grower:
         while heap and n_leaves < self.max_leaves:
             _, nd = heap[0]
             if nd not in self.expanded:
+                # Expand the best known candidates, not only those on the heap:
+                # children of nodes expanded but not yet taken are likely next.
                 budget = self.max_leaves - n_leaves
-                candidates = [x for _, x in heapq.nsmallest(budget, heap) if x not in self.expanded]
+                known = [c for c in range(len(self.best)) if self.best[c] is not None and c not in self.expanded]
+                known.sort(key=lambda c: -self.best[c][0])
+                candidates = [nd] + [c for c in known if c != nd][: budget - 1]
                 self._expand(candidates)
             heapq.heappop(heap)
             taken.append(nd)
@@ -413,6 +417,7 @@ def fit(
     """Fit on ``train`` rows (gvkey, datadate, features array, label)."""
     spark = train.sparkSession
     ship_package(spark)
+    ensure_checkpoint_dir(spark)
     names = list(feature_names)
     p = len(names)
     edges_by_name = feature_edges(train, names)

@@ -18,6 +18,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfolio.session import ensure_checkpoint_dir
+
 MAX_DEPTH = 30
 MAX_BINS = 256
 DEFAULT_SEED = 20160101
@@ -39,6 +41,7 @@ def fit_decision_tree(
 ) -> DecisionTreeRegressionModel:
     """One squared-error tree whose every leaf holds at least ``min_leaf`` rows."""
     _check_complete(train)
+    ensure_checkpoint_dir(train.sparkSession)
     learner = DecisionTreeRegressor(
         featuresCol="fv",
         labelCol="label",
@@ -68,6 +71,7 @@ def fit_random_forest(
 ) -> RandomForestRegressionModel:
     """``trees`` trees, each on a bootstrap sample of ``fraction`` of the rows, averaged."""
     _check_complete(train)
+    ensure_checkpoint_dir(train.sparkSession)
     learner = RandomForestRegressor(
         featuresCol="fv",
         labelCol="label",

@@ -47,7 +47,9 @@ class LearningSplit:
         self.matrix = store.write(matrix, name, partition_by=("sample",))
 
     def _spread(self, df: DataFrame) -> DataFrame:
-        return df.repartition(self.spark.sparkContext.defaultParallelism)
+        """Spread training rows over every core when the table has fewer partitions."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
     def train_complete(self) -> DataFrame:
         """Training rows with the label and every feature present (trees and forests)."""

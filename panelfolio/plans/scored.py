@@ -14,6 +14,8 @@ from panelfolio import config as C
 from panelfolio.functions.columns import nan_to_null, passes_floor, year_of
 from panelfolio.operators.portfolio import (
     daily_risk_free,
+    join_benchmark,
+    join_risk_free,
     monthly_performance,
     monthly_risk_free,
     portfolio_returns,
@@ -253,15 +255,11 @@ def run_monthly_portfolio_returns(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_join_risk_free(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from panelfolio.operators.portfolio import join_risk_free
-
     flow = OutsideScores(spark, tables_dir)
     return join_risk_free(flow.returns(), flow.monthly_rf()).select("model", "yr", "mo", "port_ret", "rf")
 
 
 def run_join_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from panelfolio.operators.portfolio import join_benchmark
-
     flow = OutsideScores(spark, tables_dir)
     return join_benchmark(flow.returns(), flow.index()).select("model", "yr", "mo", "port_ret", "index_ret")
 

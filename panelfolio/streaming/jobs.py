@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelfolio import config as C
 from panelfolio.operators.portfolio import daily_risk_free, monthly_performance, portfolio_returns
-from panelfolio.plans.scored import attach_scores, holdings, test_rows
+from panelfolio.plans.scored import attach_scores, holdings
 from panelfolio.sources.stata import decode_binary_files
 from panelfolio.sources.tables import PREDICTIONS_SCHEMA, TBILL_SCHEMA, panel_schema
 from panelfolio.streaming.keyed_table import (
@@ -119,10 +119,6 @@ class ScoreStream:
         )
 
 
-def prepared_test_rows(prepared: DataFrame, cutoff_year: int = C.CUTOFF_YEAR) -> DataFrame:
-    return test_rows(prepared, cutoff_year)
-
-
 def stream_monthly_risk_free(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Monthly mean risk-free rates kept current from bill yields landing as files.
 

@@ -10,8 +10,6 @@ batch sizes, on their order, nor on a batch being merged twice after a restart.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,6 +140,3 @@ def read_months_table(spark: SparkSession, path: str, marker_col: str) -> DataFr
     """A table written by :func:`replace_months`, without its marker rows."""
     return spark.read.parquet(path).where(F.col(marker_col).isNotNull()).drop("_yr", "_mo")
 
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

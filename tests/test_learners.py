@@ -163,3 +163,52 @@ def test_tree_leaves_and_scores_on_tables(spark, data_root):
     assert sum(r.n_test for r in leaves) == n_scores
     means = {round(r.mean_label, 9) for r in leaves}
     assert {round(r.score, 9) for r in scores.select("score").distinct().collect()} <= means
+
+
+def _sequential_tree_values(bins, g, max_leaves, min_leaf):
+    """Best-first growth one split at a time on the driver, the order the learner must reproduce."""
+    import heapq
+
+    def hist(idx):
+        hg = np.zeros((bins.shape[1], MAX_BINS + 1))
+        hn = np.zeros((bins.shape[1], MAX_BINS + 1), dtype=np.int64)
+        for f in range(bins.shape[1]):
+            np.add.at(hg[f], bins[idx, f], g[idx])
+            np.add.at(hn[f], bins[idx, f], 1)
+        return hg, hn
+
+    grower = hist_boosting._Grower(None, bins.shape[1], max_leaves, min_leaf, hist(np.arange(len(g))),
+                                   len(g), float(g.sum()))
+    members = {0: np.arange(len(g))}
+    best = {0: grower.best[0]}
+    heap = [(-best[0][0], 0)] if best[0] else []
+    leaves, next_id = 1, 1
+    while heap and leaves < max_leaves:
+        _, nd = heapq.heappop(heap)
+        _, f, t, ml, _, _ = best[nd]
+        idx = members.pop(nd)
+        b = bins[idx, f]
+        go_left = np.where(b == MAX_BINS, ml, b <= t)
+        for child in (idx[go_left], idx[~go_left]):
+            members[next_id] = child
+            hg, hn = hist(child)
+            best[next_id] = grower._best_split(hg, hn, float(g[child].sum()), len(child))
+            if best[next_id]:
+                heapq.heappush(heap, (-best[next_id][0], next_id))
+            next_id += 1
+        leaves += 1
+    out = np.zeros(len(g))
+    for idx in members.values():
+        out[idx] = -g[idx].mean()
+    return out
+
+
+def test_batched_best_first_growth_matches_sequential_growth(spark):
+    df, x, y = _frame(spark, n=1500, p=3, seed=9, with_missing=True)
+    model = hist_boosting.fit(df, ["a", "b", "c"], max_iter=1, max_leaves=9, min_leaf=40, early_stopping=False)
+    bins = bin_matrix(x, model.edges)
+    g = model.baseline - y
+    expect = _sequential_tree_values(bins, g, 9, 40)
+    got = hist_boosting.tree_values(bins, model.trees[0])
+    np.testing.assert_allclose(got, expect, atol=1e-12)
+    assert len(np.unique(got)) == 9

@@ -84,6 +84,11 @@ def test_significance_and_sharpe_match_known_values(spark):
     assert out.ci_high == pytest.approx(0.02 + crit * out.std_err)
 
 
+def test_normal_inference_option(spark):
+    out = mean_significance(_stats_frame(spark), "port_ret", ("model",), use_t=False).first()
+    assert out.p_value == pytest.approx(0.032509444646, rel=1e-8)
+
+
 def test_single_month_and_constant_series_give_null_statistics(spark):
     one = spark.createDataFrame([("a", 0.02, 0.01)], "model string, port_ret double, excess_ret double")
     const = spark.createDataFrame([("b", 0.01, 0.0)] * 3, "model string, port_ret double, excess_ret double")
