@@ -48,6 +48,10 @@ STATE_SCHEMA = T.StructType(
 HIST_SCHEMA = "kind int, slot int, feature int, bin int, g double, n long"
 DENSE_SCHEMA = "g binary, n binary, losses binary"
 
+# Rows per partition of the binned state: the passes are many and cheap, so a
+# small training set runs in few tasks and a large one in many.
+ROWS_PER_PARTITION = 100_000
+
 # With at most this many state partitions the per-partition histograms are
 # summed on the Spark driver; beyond it a groupBy sums them on executors.
 DIRECT_REDUCE_PARTITIONS = 64
@@ -425,9 +429,10 @@ def fit(
 
     hold = holdout_flag(seed) if early_stopping else F.lit(False)
     rows = train.select("features", "label", hold.alias("holdout"))
-    baseline = rows.where(~F.col("holdout")).agg(F.avg("label")).first()[0]
-    baseline = float(baseline) if baseline is not None else 0.0
-    state = rows.mapInPandas(_bin_fn(edges, p, baseline), STATE_SCHEMA).persist()
+    stats = rows.agg(F.avg(F.when(~F.col("holdout"), F.col("label"))), F.count(F.lit(1))).first()
+    baseline = float(stats[0]) if stats[0] is not None else 0.0
+    n_parts = max(1, -(-int(stats[1]) // ROWS_PER_PARTITION))
+    state = rows.repartition(n_parts).mapInPandas(_bin_fn(edges, p, baseline), STATE_SCHEMA).persist()
     direct = state.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS
 
     model = HistBoostingModel(names, edges, baseline, learning_rate)
