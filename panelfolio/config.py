@@ -44,8 +44,8 @@ FEATURES = tuple(
     c for c in PANEL_COLUMNS if c not in EXCLUDED_FROM_FEATURES and c != LABEL
 )
 
-# The 41 inputs when the realised return is deliberately left in, placed
-# between Bull_Bear and debt as in the original study.
+# The 41 inputs when the realised return is deliberately left in, in table
+# order (between Bull_Bear and debt), for hindsight comparisons.
 FEATURES_WITH_LABEL = tuple(
     c for c in PANEL_COLUMNS if c not in EXCLUDED_FROM_FEATURES
 )

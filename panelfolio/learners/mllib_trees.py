@@ -1,7 +1,7 @@
 """Regression trees and random forests from Spark MLlib.
 
 MLlib grows trees level by level on executors and keeps only the trees on the
-Spark driver.  Its defaults differ from the study's, so every setting is
+Spark driver.  Its defaults differ from this design's, so every setting is
 explicit: depth up to MLlib's limit of 30, 256 candidate thresholds per
 feature, every feature considered at every split, and a fixed seed.
 """
