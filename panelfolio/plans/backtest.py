@@ -250,3 +250,29 @@ def compare_models(spark: SparkSession, tables_dir: str, store: TableStore, cuto
 
 def run_compare_models_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_models(spark, tables_dir, TableStore.for_run(spark, "compare_models_backtest"))
+
+
+def hindsight_gap(returns: DataFrame, honest: str = "tree", leaky: str = "tree_leaky") -> DataFrame:
+    """Per month: the honest and the leaky model's portfolio return and their gap.
+
+    A month held by only one of the two models keeps a null on the other side
+    and a null gap.
+    """
+    pair = returns.where(F.col("model").isin(honest, leaky))
+    wide = pair.groupBy("yr", "mo").agg(
+        F.max(F.when(F.col("model") == honest, F.col("port_ret"))).alias("honest_ret"),
+        F.max(F.when(F.col("model") == leaky, F.col("port_ret"))).alias("leaky_ret"),
+    )
+    return wide.withColumn("gap", F.col("leaky_ret") - F.col("honest_ret"))
+
+
+def run_hindsight_gap_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the tree with and without the realised return among its inputs; compare monthly returns."""
+    store = TableStore.for_run(spark, "hindsight_gap_by_month")
+    honest = LearningSplit(spark, tables_dir, store)
+    leaky = LearningSplit(spark, tables_dir, store, allow_label_feature=True, name="feature_matrix_leaky")
+    _, honest_scores = decision_tree_scores(honest, "tree")
+    _, leaky_scores = decision_tree_scores(leaky, "tree_leaky")
+    scores = tagged(honest_scores, "tree").unionByName(tagged(leaky_scores, "tree_leaky"))
+    held = store.write(holdings(scores), "holdings", partition_by=("model",))
+    return store.write(hindsight_gap(portfolio_returns(held)), "hindsight_gap")

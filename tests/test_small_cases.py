@@ -181,3 +181,14 @@ def test_label_among_features_is_refused(spark):
     assert row.features == [1.0, None] and row.complete is False
     with pytest.raises(LabelLeakError):
         assemble_features(df, ["sic_2", "ret"])
+
+
+def test_hindsight_gap_pairs_months(spark):
+    from panelfolio.plans.backtest import hindsight_gap
+
+    rows = [("tree", 2016, 1, 0.01), ("tree_leaky", 2016, 1, 0.05), ("tree", 2016, 2, -0.02),
+            ("tree_leaky", 2016, 3, 0.04), ("forest", 2016, 1, 0.9)]
+    df = spark.createDataFrame(rows, "model string, yr int, mo int, port_ret double")
+    got = {(r.mo): (r.honest_ret, r.leaky_ret, r.gap) for r in hindsight_gap(df).collect()}
+    assert got[1][0] == 0.01 and got[1][1] == 0.05 and got[1][2] == pytest.approx(0.04)
+    assert got[2] == (-0.02, None, None) and got[3] == (None, 0.04, None)
