@@ -320,7 +320,8 @@ def fit(
     state = rows.mapInPandas(_state_fn(p, trees), STATE_SCHEMA).persist()
     direct = state.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS
 
-    forest = [dict(feature=[-1], threshold=[0.0], left=[-1], right=[-1], value=[0.0], weight=[0.0]) for _ in range(trees)]
+    forest = [dict(feature=[-1], threshold=[0.0], left=[-1], right=[-1], value=[0.0], weight=[0.0], gain=[0.0])
+              for _ in range(trees)]
     previous = None
     level = 0
     while True:
@@ -372,18 +373,19 @@ def fit(
                     with np.errstate(divide="ignore", invalid="ignore"):
                         score = np.where(ok, wyl * wyl / wl + wyr * wyr / wr, -np.inf)
                     f = int(np.argmax(score))
-                    split_rows.append((int(t_arr[i]), int(n_arr[i]), f, float(thr[ci, f])))
+                    gain = float(score[f] - wy[i] * wy[i] / w[i])
+                    split_rows.append((int(t_arr[i]), int(n_arr[i]), f, float(thr[ci, f]), gain))
         if not split_rows:
             break
         split_keys, split_feat, split_thr, split_left, split_right = [], [], [], [], []
-        for t, nd, f, th in sorted(split_rows):
+        for t, nd, f, th, gain in sorted(split_rows):
             tree = forest[t]
             l_id = len(tree["feature"])
             for _ in range(2):
                 for k, v in (("feature", -1), ("threshold", 0.0), ("left", -1), ("right", -1), ("value", 0.0),
-                             ("weight", 0.0)):
+                             ("weight", 0.0), ("gain", 0.0)):
                     tree[k].append(v)
-            tree["feature"][nd], tree["threshold"][nd] = f, th
+            tree["feature"][nd], tree["threshold"][nd], tree["gain"][nd] = f, th, gain
             tree["left"][nd], tree["right"][nd] = l_id, l_id + 1
             split_keys.append((t << 32) | nd)
             split_feat.append(f)
@@ -454,3 +456,15 @@ def model_table(spark, model: ExtraTreesModel) -> DataFrame:
     return spark.createDataFrame(
         rows, "tree int, node int, feature int, threshold double, left int, right int, value double, weight double"
     )
+
+
+def feature_importances(model: ExtraTreesModel) -> np.ndarray:
+    """Mean over trees of each tree's share of split gain per feature."""
+    total = np.zeros(len(model.feature_names))
+    for tree in model.trees:
+        split = tree["feature"] >= 0
+        per = np.zeros(len(model.feature_names))
+        np.add.at(per, tree["feature"][split], tree["gain"][split])
+        if per.sum() > 0:
+            total += per / per.sum()
+    return total / total.sum() if total.sum() > 0 else total

@@ -67,6 +67,7 @@ class Tree:
     left: np.ndarray
     right: np.ndarray
     value: np.ndarray
+    gain: np.ndarray | None = None  # squared-error reduction of each split, 0 at leaves
 
 
 @dataclass
@@ -333,11 +334,13 @@ class _Grower:
             left=np.full(m, -1, dtype=np.int64),
             right=np.full(m, -1, dtype=np.int64),
             value=np.zeros(m),
+            gain=np.zeros(m),
         )
         for nd in order:
             i = remap[nd]
             tree.value[i] = -self.g[nd] / self.n[nd]
             if nd in real:
+                tree.gain[i] = self.best[nd][0]
                 tree.feature[i] = self.feature[nd]
                 tree.threshold[i] = self.threshold[nd]
                 tree.missing_left[i] = self.missing_left[nd]
@@ -511,3 +514,12 @@ def model_tables(spark, model: HistBoostingModel):
         [(model.baseline, model.learning_rate, model.n_iter)], "baseline double, learning_rate double, n_iter int"
     )
     return trees, edges, meta
+
+
+def feature_gains(model: HistBoostingModel) -> np.ndarray:
+    """Total split gain per feature over all trees."""
+    out = np.zeros(len(model.feature_names))
+    for tree in model.trees:
+        split = tree.feature >= 0
+        np.add.at(out, tree.feature[split], tree.gain[split])
+    return out

@@ -276,3 +276,32 @@ def run_hindsight_gap_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     scores = tagged(honest_scores, "tree").unionByName(tagged(leaky_scores, "tree_leaky"))
     held = store.write(holdings(scores), "holdings", partition_by=("model",))
     return store.write(hindsight_gap(portfolio_returns(held)), "hindsight_gap")
+
+
+def run_split_gain_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per learner and feature, the feature's share of the squared-error reduction of all splits.
+
+    The tree and forest use MLlib's importances (gain weighted by node size,
+    averaged over trees for the forest); extra-trees average each tree's gain
+    shares; boosting sums split gains over all its trees.  Shares sum to one
+    per learner that split at all.
+    """
+    import numpy as np
+
+    store = TableStore.for_run(spark, "split_gain_by_feature")
+    split = LearningSplit(spark, tables_dir, store)
+    names = feature_columns(False)
+    tree, _ = decision_tree_scores(split, "tree")
+    forest, _ = random_forest_scores(split, "forest")
+    extra, _ = extra_trees_scores(split, "extra")
+    boost, _ = hist_boosting_scores(split, "boost")
+    gains = hist_boosting.feature_gains(boost)
+    shares = {
+        "tree": np.asarray(tree.featureImportances.toArray()),
+        "forest": np.asarray(forest.featureImportances.toArray()),
+        "extra": extra_trees.feature_importances(extra),
+        "boost": gains / gains.sum() if gains.sum() > 0 else gains,
+    }
+    rows = [(m, n, float(v)) for m, arr in shares.items() for n, v in zip(names, arr)]
+    table = spark.createDataFrame(rows, "model string, feature string, importance double")
+    return store.write(table, "split_gain_by_feature")

@@ -79,6 +79,9 @@ def test_extra_trees_match_brute_force_and_ignore_partitioning(spark):
     for tree in model_a.trees:
         leaves = tree["feature"] < 0
         assert (tree["weight"][leaves] >= 40).all()
+        assert (tree["gain"][~leaves] >= -1e-9).all()
+    shares = extra_trees.feature_importances(model_a)
+    assert shares.sum() == pytest.approx(1.0) and (shares >= 0).all()
 
 
 def test_poisson_weights_have_the_requested_mean():
@@ -212,3 +215,21 @@ def test_batched_best_first_growth_matches_sequential_growth(spark):
     got = hist_boosting.tree_values(bins, model.trees[0])
     np.testing.assert_allclose(got, expect, atol=1e-12)
     assert len(np.unique(got)) == 9
+    tree = model.trees[0]
+    assert (tree.gain[tree.feature >= 0] > 0).all()
+    assert hist_boosting.feature_gains(model).sum() == pytest.approx(tree.gain.sum())
+
+
+def test_missing_features_are_refused_by_trees_and_learned_by_boosting(spark):
+    from panelfolio.learners import mllib_trees
+
+    df, _, _ = _frame(spark, n=400, with_missing=True)
+    with pytest.raises(Exception, match="complete rows"):
+        mllib_trees.fit_decision_tree(df, min_leaf=20)
+    with pytest.raises(Exception, match="complete rows"):
+        mllib_trees.fit_random_forest(df, trees=2, min_leaf=20)
+    with pytest.raises(Exception, match="complete rows"):
+        extra_trees.fit(df.withColumn("datadate", F.lit(None).cast("date")), ["a", "b", "c"], trees=2, min_leaf=20)
+    model = hist_boosting.fit(df, ["a", "b", "c"], max_iter=3, min_leaf=20, early_stopping=False)
+    scored = hist_boosting.predict(model, df).collect()
+    assert len(scored) == 400 and all(np.isfinite(r.score) for r in scored)
