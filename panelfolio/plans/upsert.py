@@ -46,7 +46,8 @@ class DailyUpsert:
 
     def run(self, deliveries: DataFrame, days_per_commit: int = 1, max_commits: int | None = None) -> DataFrame:
         """Merge every uncommitted delivery day in order; return the current table."""
-        day = F.to_date(F.col(self.ts))
+        # The UTC calendar day, whatever the session's time zone.
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(self.ts)) / 86400).cast("int"))
         next_id, last_day = self.committed()
         pending = deliveries.select(day.alias("d")).distinct()
         if last_day is not None:
