@@ -15,6 +15,8 @@ from panelfolio.operators.portfolio import bounded_broadcast
 
 # Quantile buckets of distinct scores per period for the full ranking.
 RANK_BUCKETS = 64
+# A period with at most this many rows is ranked by one window task.
+WINDOW_ROWS_LIMIT = 2_000_000
 
 
 def _window(by, score: str):
@@ -83,3 +85,20 @@ def average_rank_by_counts(
         *by, score, ((F.col("_above") + F.col("_higher")).cast("double") + (F.col("_n") + 1) / 2.0).alias(out)
     )
     return df.join(ranks, by + [score], "left")
+
+
+def average_rank_full(
+    df: DataFrame, score: str = "score", by=("model", "yr", "mo"), out: str = "score_rank",
+    window_rows_limit: int = WINDOW_ROWS_LIMIT,
+) -> DataFrame:
+    """Average ranks of every row, choosing the plan by the size of the largest period.
+
+    One cheap aggregation finds the largest period; when it fits in a task the
+    single-window form is used, otherwise the count-and-bucket form, which
+    never sorts a whole period in one task.
+    """
+    by = list(by)
+    largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= window_rows_limit:
+        return average_rank(df, score, by, out)
+    return average_rank_by_counts(df, score, by, out)

@@ -20,7 +20,7 @@ from panelfolio.operators.portfolio import (
     monthly_risk_free,
     portfolio_returns,
 )
-from panelfolio.operators.ranking import average_rank_by_counts, top_k
+from panelfolio.operators.ranking import average_rank_full, top_k
 from panelfolio.operators.stats import mean_significance, performance_summary
 from panelfolio.operators.versions import Versions, reduce_versions
 from panelfolio.plans.universe import current_panel, prepared_rows
@@ -235,7 +235,7 @@ def run_attach_outside_scores(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_average_rank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored_rows = OutsideScores(spark, tables_dir).scored()
-    ranked = average_rank_by_counts(scored_rows, "score", ("model", "yr", "mo"))
+    ranked = average_rank_full(scored_rows, "score", ("model", "yr", "mo"))
     return ranked.select("model", "gvkey", "datadate", "yr", "mo", "score", "ret", "score_rank")
 
 

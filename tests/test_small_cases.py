@@ -10,7 +10,7 @@ from panelfolio.functions.tdist import t_quantile, t_two_sided_p
 from panelfolio.operators.features import LabelLeakError, assemble_features, check_features
 from panelfolio.operators.panel import normalise_missing, price_screen, split_by_year, add_period
 from panelfolio.operators.portfolio import daily_risk_free, join_benchmark, join_risk_free, monthly_risk_free
-from panelfolio.operators.ranking import average_rank, average_rank_by_counts, top_k
+from panelfolio.operators.ranking import average_rank, average_rank_by_counts, average_rank_full, top_k
 from panelfolio.operators.stats import mean_significance, performance_summary, sharpe_ratio
 from panelfolio.operators.versions import reduce_versions
 
@@ -55,7 +55,8 @@ def test_rank_by_counts_equals_window_rank_with_many_buckets(spark):
     df = spark.createDataFrame(rows, "model string, yr int, mo int, id int, score double")
     a = {(r.mo, r.id): r.score_rank for r in average_rank(df).collect()}
     b = {(r.mo, r.id): r.score_rank for r in average_rank_by_counts(df, buckets=16).collect()}
-    assert a == b
+    c = {(r.mo, r.id): r.score_rank for r in average_rank_full(df, window_rows_limit=100).collect()}
+    assert a == b == c
 
 
 def test_top_k_plan_limits_each_group_before_the_shuffle(spark):
