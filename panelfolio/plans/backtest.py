@@ -112,7 +112,9 @@ def extra_trees_scores(split: LearningSplit, name: str = "extra", trees: int = 1
 
 def evaluate_scores(spark: SparkSession, tables_dir: str, scores: DataFrame, store: TableStore, k: int = C.TOP_K):
     """Trade ``scores`` (with a ``model`` column): holdings, performance rows, comparison."""
-    held = store.write(holdings(scores, k), "holdings", partition_by=("model",))
+    held = store.write(holdings(scores, k), "holdings", partition_by=("model", "yr", "mo")).select(
+        "model", "gvkey", "datadate", F.col("yr").cast("int"), F.col("mo").cast("int"), "score", "ret", "score_rank"
+    )
     store.write(holdings_per_date(held), "holdings_per_date")
     rates = monthly_risk_free(daily_risk_free(read_tbill(spark, tables_dir)))
     perf = store.write(
@@ -274,7 +276,9 @@ def run_hindsight_gap_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     _, honest_scores = decision_tree_scores(honest, "tree")
     _, leaky_scores = decision_tree_scores(leaky, "tree_leaky")
     scores = tagged(honest_scores, "tree").unionByName(tagged(leaky_scores, "tree_leaky"))
-    held = store.write(holdings(scores), "holdings", partition_by=("model",))
+    held = store.write(holdings(scores), "holdings", partition_by=("model", "yr", "mo")).select(
+        "model", F.col("yr").cast("int"), F.col("mo").cast("int"), "ret"
+    )
     return store.write(hindsight_gap(portfolio_returns(held)), "hindsight_gap")
 
 

@@ -241,8 +241,9 @@ def run_average_rank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_top_k_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "top_k_holdings")
-    return store.write(OutsideScores(spark, tables_dir).holdings(), "holdings", partition_by=("model",)).select(
-        "model", "gvkey", "datadate", "yr", "mo", "score", "ret", "score_rank"
+    held = store.write(OutsideScores(spark, tables_dir).holdings(), "holdings", partition_by=("model", "yr", "mo"))
+    return held.select(
+        "model", "gvkey", "datadate", F.col("yr").cast("int"), F.col("mo").cast("int"), "score", "ret", "score_rank"
     )
 
 
