@@ -148,3 +148,13 @@ def test_serial_dates():
     assert serial_to_date(42373) == dt.date(2016, 1, 4)
     assert serial_to_date(1) == dt.date(1900, 1, 1)
     assert serial_to_date(61) == dt.date(1900, 3, 1)
+
+
+def test_row_ranges_over_a_folder_of_files(spark):
+    folder = tempfile.mkdtemp(prefix="stata-ranges-")
+    a, b = _frame(23), _frame(9, offset=500)
+    _write(a, os.path.join(folder, "a.dta"))
+    _write(b, os.path.join(folder, "b.dta"))
+    out = read_stata_ranges(spark, folder, SCHEMA, rows_per_partition=5)
+    assert out.rdd.getNumPartitions() == 5 + 2
+    assert sorted([tuple(r) for r in out.collect()], key=repr) == _expected(pd.concat([a, b]))
