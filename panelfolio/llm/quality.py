@@ -25,7 +25,7 @@ from panelfolio.store import TableStore
 
 HASH_SIZE = 1_024
 SAMPLE_DOCUMENTS = 20_000
-KEEP_FROM = 0.5
+KEEP_FROM = 0.1
 FEW_WORDS = 8
 
 #: What a labeller looks at, the share of words from which it votes junk, and the share below which it votes sound.
