@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfolio.llm.text import read_documents, split_words
+from panelfolio.llm.text import portions, read_documents, split_words
 from panelfolio.session import ship_package
 from panelfolio.store import TableStore
 
@@ -128,7 +128,7 @@ def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray | None:
     chosen = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
 
     def watch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             n_words, found, keys, counts = describe(batch["text"])
             votes = vote(n_words, found)
             picked = batch["chosen"].to_numpy(zero_copy_only=False)
@@ -179,7 +179,7 @@ def score_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
     weights = train(docs, sample)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores(batch["text"], weights))], ["doc_id", "quality_score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, quality_score double")
@@ -190,7 +190,7 @@ def keep_sound(docs: DataFrame, threshold: float = KEEP_FROM) -> DataFrame:
     weights = train(docs)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             yield batch.filter(pa.array(scores(batch["text"], weights) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)

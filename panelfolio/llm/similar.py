@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio.llm.steps import connected, settle
-from panelfolio.llm.text import read_documents, split_words
+from panelfolio.llm.text import portions, read_documents, split_words
 from panelfolio.session import ship_package
 from panelfolio.store import TableStore
 
@@ -78,7 +78,7 @@ def digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, digest, and the hashes below the tested share, for each document."""
     limit = np.uint64(TESTED * 2.0**64)
-    for batch in batches:
+    for batch in portions(batches):
         hashes, bounds = shingle_sets(batch["text"])
         low = hashes < limit
         kept = np.concatenate([[0], np.cumsum(low)])[bounds]
@@ -89,7 +89,7 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         hashes, bounds = shingle_sets(batch["text"])
         yield pa.RecordBatch.from_arrays(
             [pa.array(digests(hashes, bounds)), pa.array(np.diff(bounds)),

@@ -6,7 +6,7 @@ compared after lower-casing A-Z only, so that results do not depend on locale.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,3 +47,14 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarr
         kept = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
         flat, offsets = flat.filter(real), kept[offsets]
     return flat, offsets
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of ``text``, or one longer text, to bound the memory of a task."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
