@@ -10,13 +10,17 @@ and takes its blocks from the front, starting over when it runs out.
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
+import re
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfolio.llm.text import read_documents, word_count
+from panelfolio.llm.text import WORD, read_documents, word_count
 from panelfolio.store import TableStore
 
 WEIGHTS = (1, 2, 3)
@@ -117,5 +121,32 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_w
         "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
+def first_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each text after its first ``cut`` words; null leaves it whole."""
+    for batch in batches:
+        texts = []
+        for text, cut in zip(batch["text"].to_pylist(), batch["cut"].to_pylist(), strict=True):
+            ends = (m.end() for m in re.finditer(WORD, text or ""))
+            texts.append(text if cut is None else text[: next(itertools.islice(ends, cut - 1, None))])
+        names = batch.schema.names
+        columns = [pa.array(texts, batch.schema.field("text").type) if n == "text" else batch[n] for n in names if n != "cut"]
+        yield pa.RecordBatch.from_arrays(columns, [n for n in names if n != "cut"])
+
+
+def draw_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
+    """The mix itself: a row for each time a document is taken, cut where only its first words are.
+
+    ``doc_id`` must be unique.  ``n_chars``, if there, follows the text.
+    """
+    mixed = mix_documents(docs, weights, seed=seed).where("taken > 0").select(
+        F.col("doc_id").alias("of"), F.col("size").alias("whole"), F.col("taken").alias("words"))
+    rest = (F.col("words") % F.col("whole")).cast("int")
+    times = F.concat(F.array_repeat(F.lit(None).cast("int"), F.floor(F.col("words") / F.col("whole")).cast("int")),
+                     F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
+    drawn = docs.join(mixed, F.col("doc_id") == F.col("of")).select(*(docs[c] for c in docs.columns), F.explode(times).alias("cut"))
+    out = drawn.mapInArrow(first_words, docs.schema)
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+
+
 def run_source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mix_documents(read_documents(spark, tables))
