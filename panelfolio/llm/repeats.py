@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from panelfolio.store import TableStore
 
 LENGTH = 400
 #: How far apart the strings of one group start, round by round.
-SPREADS = (256, 16, 1)
+SPREADS = (256, 64, 8, 1)
 SEED_BYTES = 12
 #: Longer texts are read in overlapping pieces.
 PIECE = 1_000_000
@@ -135,14 +136,24 @@ def first_ranks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
 
 
 def next_ranks(batches: Iterator[pa.RecordBatch], before: int, spread: int, length: int) -> Iterator[pa.RecordBatch]:
-    """Take each open group apart into groups of a smaller spread and rank these; ``around`` holds the bytes from ``begin`` on."""
-    for batch in batches:
+    """Take the open groups of each text apart into groups of a smaller spread and rank these."""
+    margin = length + SPREADS[0]
+    for batch in portions(batches, PIECE):
         found = []
-        for row, anchor, begin, size, around, open_ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            nearest = (np.array(open_, np.int64)[:, None] + np.arange(0, before, spread)).ravel()
-            some, whole, first, last = groups(np.int64(anchor), nearest, spread, size, length)
-            shared, covered = rank(Fingerprints(np.frombuffer(around, np.uint8)), -begin, some, whole, first, last, length)
-            found.append((np.full(len(shared), row), np.full(len(shared), anchor), shared, covered, nearest[some]))
+        open_ = batch["open"]
+        anchors, nearest = (pc.struct_field(open_.flatten(), i).to_numpy() for i in (0, 1))
+        bounds = open_.offsets.to_numpy() - open_.offsets[0].as_py()
+        for i, (row, text) in enumerate(zip(batch["row"].to_pylist(), batch["text"].to_pylist(), strict=True)):
+            own, offset = anchors[bounds[i] : bounds[i + 1]], nearest[bounds[i] : bounds[i + 1]]
+            data = np.frombuffer(text, np.uint8)
+            for part in np.unique(own // PIECE):
+                here = own // PIECE == part
+                anchor = np.repeat(own[here], before // spread)
+                near = (offset[here][:, None] + np.arange(0, before, spread)).ravel()
+                begin = max(0, int(part) * PIECE - margin)
+                some, whole, first, last = groups(anchor, near, spread, len(data), length)
+                shared, covered = rank(Fingerprints(data[begin : (part + 1) * PIECE + margin]), -begin, some, whole, first, last, length)
+                found.append((np.full(len(shared), row), anchor[some], shared, covered, near[some]))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)],
                                              ["row", "anchor", "shared", "covered", "nearest"])
@@ -192,33 +203,28 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ranks = settle(store, texts.select("row", "text").mapInArrow(
         lambda batches: first_ranks(batches, length), "row long, anchor long, shared long, covered long").withColumn("nearest", F.lit(0).cast("long")), "ranks_0")
     seen = rerank(store, ranks, "seen_0")
-    by_row = seen.groupBy("row").agg(F.collect_set(F.struct("anchor", "open")).alias("found"))
-
-    # The texts move only here; those without a repeated rank are finished.
-    cases = settle(store, texts.join(by_row, "row", "left").select(
-        "doc_id", "row", F.octet_length("text").cast("long").alias("n_bytes"), "found",
-        F.when(F.col("found").isNull(), F.sha2("text", 256)).alias("digest"),
-        F.when(F.col("found").isNotNull(), F.encode("text", "UTF-8")).alias("data")), "cases")
-    begin = F.greatest(F.col("x.anchor") - SPREADS[0] + 1, F.lit(0))
-    around = F.substring("data", (begin + 1).cast("int"), F.lit(length + 2 * SPREADS[0]))
-    contexts = settle(store, cases.select("row", "n_bytes", "data", F.explode("found").alias("x")).where("x.open").select(
-        "row", F.col("x.anchor").alias("anchor"), begin.alias("begin"), F.col("n_bytes").alias("size"), around.alias("around")), "contexts")
+    rows = seen.select("row").distinct().withColumn("shares", F.lit(True))
+
+    # Texts without a repeated rank are finished; later rounds only read the others.
+    shares = F.col("shares").isNotNull()
+    cases = settle(store, texts.join(rows, "row", "left").select(
+        "doc_id", "row", F.octet_length("text").cast("long").alias("n_bytes"),
+        F.when(~shares, F.sha2("text", 256)).alias("digest"), F.when(shares, F.encode("text", "UTF-8")).alias("data")), "cases")
 
     def stretches(table: DataFrame, spread: int) -> DataFrame:
         start = F.col("anchor") - F.col("nearest")
         return table.where("done").select("row", F.struct((start - spread + 1).alias("start"), (start + length).alias("stop")).alias("run"))
 
     runs = stretches(seen, SPREADS[0])
-    open_ = contexts.withColumn("open", F.array(F.lit(0).cast("long")))
     for turn, (before, spread) in enumerate(zip(SPREADS, SPREADS[1:]), 1):
-        ranks = settle(store, open_.mapInArrow(lambda batches, b=before, s=spread: next_ranks(batches, b, s, length),
-                                               "row long, anchor long, shared long, covered long, nearest long"), f"ranks_{turn}")
+        left = seen.where("open").groupBy("row").agg(F.collect_set(F.struct("anchor", "nearest")).alias("open"))
+        ranks = settle(store, cases.select("row", F.col("data").alias("text")).join(left, "row").mapInArrow(
+            lambda batches, b=before, s=spread: next_ranks(batches, b, s, length),
+            "row long, anchor long, shared long, covered long, nearest long"), f"ranks_{turn}")
         seen = rerank(store, ranks, f"seen_{turn}")
         runs = runs.union(stretches(seen, spread))
-        left = seen.where("open").groupBy("row", "anchor").agg(F.collect_set("nearest").alias("open"))
-        open_ = contexts.join(left, ["row", "anchor"]).select(*contexts.columns, "open")
     found = runs.groupBy("row").agg(F.collect_set("run").alias("runs"))
-    return cases.where("data is not null").drop("found").join(found, "row", "left").drop("row").unionByName(
+    return cases.where("data is not null").join(found, "row", "left").drop("row").unionByName(
         cases.where("data is null").select("doc_id", "n_bytes", "digest", "data"), allowMissingColumns=True)
 
 
