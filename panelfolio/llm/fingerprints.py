@@ -68,7 +68,7 @@ def with_next_document(docs: DataFrame, ranges: int) -> tuple[DataFrame, Window]
     for each range reaches the driver.
     """
     cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges)).first()[0] or []
-    splits = [float("-inf"), *sorted({float(x) for x in cuts}), float("inf")]
+    splits = [float("-inf"), *(sorted({float(x) for x in cuts}) or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="at", outputCol="range", handleInvalid="keep").transform(
         docs.withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)))).drop("at")
     tops = [tuple(r) for r in ranged.groupBy("range").agg(F.max("doc_id")).orderBy("range").collect()]
