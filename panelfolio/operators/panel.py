@@ -30,8 +30,8 @@ def add_period(df: DataFrame, date: str = "datadate") -> DataFrame:
 
 
 def sample_label(cutoff_year: int = C.CUTOFF_YEAR) -> F.Column:
-    """'train' before the cutoff year, 'test' from it on."""
-    return F.when(F.col("yr") < F.lit(cutoff_year), F.lit("train")).otherwise(F.lit("test"))
+    """'train' before the cutoff year, 'test' from it on, null without a year."""
+    return F.when(F.col("yr") < F.lit(cutoff_year), F.lit("train")).when(F.col("yr") >= F.lit(cutoff_year), F.lit("test"))
 
 
 def split_by_year(df: DataFrame, cutoff_year: int = C.CUTOFF_YEAR) -> DataFrame:

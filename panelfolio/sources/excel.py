@@ -9,6 +9,7 @@ sheets are ignored.
 
 from __future__ import annotations
 
+import math
 import datetime as dt
 import io
 import posixpath
@@ -133,9 +134,10 @@ def _as_double(cell):
         return value
     if kind == "s":
         try:
-            return float(value.strip())
+            number = float(value.strip())
         except ValueError:
             return None
+        return number if math.isfinite(number) else None  # "nan" and "inf" are words, not numbers
     return None
 
 
