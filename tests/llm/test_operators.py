@@ -139,7 +139,7 @@ def test_mix_reaches_targets(docs, texts):
         source = (r.source_size, r.target)
         targets[source] = r.target
         taken[source] = taken.get(source, 0) + r.taken
-    assert all(abs(taken[t] - t) <= 3 * mixing.BLOCK_WORDS for t in targets)
+    assert all(abs(taken[s] - targets[s]) <= 3 * mixing.BLOCK_WORDS for s in targets)
     drawn = mixing.draw_mix(docs).groupBy("doc_id").agg(mixing.F.sum(mixing.word_count()).alias("words"))
     assert {r.doc_id: r.words for r in drawn.collect()} == {i: r.taken for i, r in found.items() if r.taken}
 
