@@ -136,7 +136,7 @@ def test_mix_reaches_targets(docs, texts):
     assert all(r.taken <= 3 * r.size for r in found.values())
     targets, taken = {}, {}
     for r in found.values():
-        source = (r.source_size, r.target)
+        source = r.doc_id % 4 if r.doc_id % 5 else None
         targets[source] = r.target
         taken[source] = taken.get(source, 0) + r.taken
     assert all(abs(taken[s] - targets[s]) <= 3 * mixing.BLOCK_WORDS for s in targets)
