@@ -26,7 +26,8 @@ from panelfolio.session import ship_package
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 BYTE_SCORE = -25.0
-MEMORY = 200_000
+MEMORY = 400_000
+LETTERS, MARKS = "A-Za-zÀ-ɏ", ".,;:!?"
 
 
 class Vocabulary:
@@ -49,53 +50,61 @@ class Vocabulary:
         if len(self.bytes) < 256:
             raise ValueError(f"{path} has no pieces for single bytes, so some texts could not be written")
         self.longest = max(map(len, self.pieces))
-        #: Whether a space can only begin a piece; a search then never looks past the end of a word.
-        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
-
-
-def common_boundary(back: dict[int, tuple[int, tuple[int, ...]]], ends: list[int], floor: int) -> int:
-    """The last boundary that the best paths to all ``ends`` share, ``floor`` at least."""
+        #: Everything that a piece begins with; whole pieces have their ids and score, other beginnings have nothing.
+        self.beginnings: dict[str, tuple] = {p[:n]: () for p in self.pieces for n in range(1, len(p))}
+        self.beginnings |= {p: ((i,), s) for p, (i, s) in self.pieces.items()}
+        #: Stretches that no piece crosses the end of, so that each can be searched by itself: where a space can only
+        #: begin a piece, words; where no piece goes on from a letter to a mark either, the marks after a word too.
+        self.stretch = re.compile("(?s).+")
+        if not any(SPACE in p.lstrip(SPACE) for p in self.pieces):
+            before_mark = "" if any(re.search(f"[{LETTERS}][{MARKS}]", p) for p in self.pieces) else f"{SPACE}*+[{LETTERS}]++(?=[{MARKS}])|"
+            self.stretch = re.compile(f"{before_mark}{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+    def as_bytes(self, character: str) -> tuple[tuple[int, ...], float]:
+        coded = character.encode()
+        return tuple(self.bytes[b] for b in coded), BYTE_SCORE * len(coded)
+
+
+def common_boundary(back: list[tuple[int, tuple[int, ...]]], ends: list[int], done: int) -> int:
+    """The last boundary that the best paths to all ``ends`` share; ``back`` begins at ``done``."""
     heads = set(ends)
     while len(heads) > 1:
         last = max(heads)
         heads.remove(last)
-        heads.add(back[last][0])
-    return max(heads.pop(), floor)
+        heads.add(back[last - done][0])
+    return heads.pop()
 
 
 def search(text: str, vocabulary: Vocabulary) -> Iterator[int]:
-    """Ids of the best path through ``text``, in which spaces are already marks, given out as soon as they are final."""
-    pieces, longest = vocabulary.pieces, vocabulary.longest
-    score, back, done, reach = {0: 0.0}, {}, 0, 0
+    """Ids of the best path through ``text``, in which spaces are already marks, given out as soon as they are final.
 
-    def path(end: int) -> list[int]:
-        steps = []
+    After every few pieces' length, the search looks for a boundary that all open paths share.
+    """
+    beginning, longest, size = vocabulary.beginnings.get, vocabulary.longest, len(text)
+    done, score, back = 0, [0.0], [(0, ())]  # the window begins at ``done``
+    for first in range(0, size, 4 * longest):
+        last = min(first + 4 * longest, size)
+        more = min(last + longest, size) + 1 - done - len(score)
+        score += [-math.inf] * more
+        back += [(0, ())] * more
+        for at in range(first, last):
+            here = score[at - done]
+            for end in range(at + 1, size + 1):
+                known = beginning(text[at:end])
+                piece = known or (end == at + 1 and vocabulary.as_bytes(text[at]))
+                if piece and here + piece[1] > score[end - done]:
+                    score[end - done] = here + piece[1]
+                    back[end - done] = (at, piece[0])
+                if known is None:
+                    break
+        stop = common_boundary(back, [e for e in range(last, done + len(score)) if score[e - done] > -math.inf], done) if last < size else size
+        steps, end = [], stop
         while end > done:
-            end, ids = back.pop(end)
+            end, ids = back[end - done]
             steps.append(ids)
-        return [i for ids in reversed(steps) for i in ids]
-
-    for at in range(len(text)):
-        here = score.pop(at)
-        if at > done and (reach <= at or (at - done) % (4 * longest) == 0):
-            # No open piece spans this place, or the window is long enough to look for a boundary that all paths share.
-            stop = at if reach <= at else common_boundary(back, [at, *(e for e in score if e > at)], done)
-            if stop > done:
-                yield from path(stop)
-                back = {e: b for e, b in back.items() if e > stop}
-                done = stop
-        for end in range(at + 1, min(at + longest, len(text)) + 1):
-            known = pieces.get(text[at:end])
-            if known is None:
-                if end > at + 1:
-                    continue
-                coded = text[at].encode()
-                known = (tuple(vocabulary.bytes[b] for b in coded), BYTE_SCORE * len(coded))
-            if end not in score or here + known[1] > score[end]:
-                score[end] = here + known[1]
-                back[end] = (at, known[0] if isinstance(known[0], tuple) else (known[0],))
-                reach = max(reach, end)
-    yield from path(len(text))
+        yield from itertools.chain.from_iterable(reversed(steps))
+        del score[: stop - done], back[: stop - done]
+        done = stop
 
 
 class Encoder:
@@ -120,10 +129,9 @@ class Encoder:
         for i, part in enumerate((" " + text).split(SPACE)):
             if i:
                 ids += self.mark_bytes
-            marked = part.replace(" ", SPACE)
-            words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", marked) if self.vocabulary.by_word else [marked]
+            words = self.vocabulary.stretch.findall(part.replace(" ", SPACE))
             known = self.known
-            ids += itertools.chain.from_iterable([known.get(w) or self.word(w) for w in words if w])
+            ids += itertools.chain.from_iterable([known.get(w) or self.word(w) for w in words])
         return ids
 
 
