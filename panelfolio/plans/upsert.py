@@ -1,19 +1,14 @@
-"""Daily upserts of panel deliveries into a keyed table, with a commit log.
+"""Daily upserts of panel deliveries into a keyed table.
 
-Deliveries form batches by the UTC calendar day of ``loaded_at``.  Batches are
-merged in day order into a :class:`KeyedVersionTable`; after each merge one
-row is appended to the commit log.  A run first reads the log and skips every
-committed day, so a rerun changes nothing and a stopped run resumes at the
-first uncommitted day.  A merge that stops before its commit is simply merged
-again: merging is idempotent.
-
-``days_per_commit`` lets a catch-up run merge several consecutive days in one
-commit; the merge rule makes the table independent of how days are grouped.
+Deliveries form batches by the UTC calendar day of ``loaded_at``.  A run compares
+the rows of every day with what is committed of it.  Days that are new, and rows
+that came later for a day already committed, are written in one job and then
+committed day by day, so a rerun changes nothing, a stopped run resumes at the
+first uncommitted day, and late deliveries are never missed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +17,9 @@ from pyspark.sql import functions as F
 from panelfolio import config as C
 from panelfolio.sources.tables import read_panel
 from panelfolio.store import TableStore
-from panelfolio.streaming.keyed_table import KeyedVersionTable, _path_exists
+from panelfolio.streaming.keyed_table import KeyedVersionTable, batch_sums
 
-COMMIT_SCHEMA = "commit_id int, first_day date, last_day date, n_rows long, committed_at timestamp"
+UNDATED = "undated"
 
 
 class DailyUpsert:
@@ -33,45 +28,42 @@ class DailyUpsert:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = KeyedVersionTable(spark, os.path.join(self.root, "table"), keys, ts, columns)
-        self.commits = os.path.join(self.root, "_commits")
         self.quarantine = os.path.join(self.root, "quarantine")
         self.ts = ts
 
-    def committed(self) -> tuple[int, dt.date | None]:
+    def committed(self) -> tuple[int, str | None]:
         """Number of commits and the last committed day."""
-        if not _path_exists(self.spark, self.commits):
-            return 0, None
-        row = self.spark.read.parquet(self.commits).agg(F.max("commit_id"), F.max("last_day")).first()
-        return (row[0] + 1 if row[0] is not None else 0), row[1]
+        days = [c.batch for c in self.table.commits()]
+        return len(days), max((d for d in days if d != UNDATED), default=None)
+
+    def run(self, deliveries: DataFrame) -> DataFrame:
+        """Merge all rows that are not in the table yet; return the current table.
 
-    def run(self, deliveries: DataFrame, days_per_commit: int = 1, max_commits: int | None = None) -> DataFrame:
-        """Merge every uncommitted delivery day in order; return the current table."""
+        ``deliveries`` may hold everything ever delivered or only what is new.
+        """
+        columns = self.table.columns
         # The UTC calendar day, whatever the session's time zone.
-        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(self.ts)) / 86400).cast("int"))
-        next_id, last_day = self.committed()
-        pending = deliveries.select(day.alias("d")).distinct()
-        if last_day is not None:
-            pending = pending.where(F.col("d") > F.lit(last_day))
-        days = [r.d for r in pending.orderBy("d").collect()]
-        if max_commits and days:
-            days_per_commit = max(days_per_commit, -(-len(days) // max_commits))
-        for start in range(0, len(days), days_per_commit):
-            group = days[start:start + days_per_commit]
-            first, last = group[0], group[-1]
-            batch = deliveries.where((day >= F.lit(first)) & (day <= F.lit(last))).persist()
-            n = batch.count()
-            self.table.merge(batch, self.quarantine, next_id)
-            batch.unpersist()
-            record = self.spark.createDataFrame(
-                [(next_id, first, last, n, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
-            )
-            record.write.mode("append").parquet(self.commits)
-            next_id += 1
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(self.ts)) / 86400).cast("int")).cast("string")
+        dated = deliveries.select(*columns).withColumn("_batch", F.coalesce(day, F.lit(UNDATED)))
+        known: dict[str, tuple[int, int]] = {}
+        for c in self.table.commits():
+            n, checksum = known.get(c.batch, (0, 0))
+            known[c.batch] = (n + c.n_rows, checksum + c.checksum)
+        found = batch_sums(dated, columns)
+        changed = [d for d, sums in found.items() if d in known and sums != known[d]]
+        new = self._of_days(dated, [d for d in found if d not in known])
+        if changed:
+            new = new.unionByName(self._of_days(dated, changed).exceptAll(self.table.rows(changed)))
+        if changed or not found.keys() <= known.keys() or not known:
+            self.table.append(new.repartitionByRange("_batch", *self.table.keys))
+            self.table.write_quarantine(self.quarantine)
         return self.table.current()
 
+    def _of_days(self, dated: DataFrame, days: list[str]) -> DataFrame:
+        return dated.join(self.spark.createDataFrame([(d,) for d in days], "_batch string"), "_batch", "left_semi").select(*dated.columns)
+
 
 def run_upsert_panel_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay all panel deliveries day by day into a fresh keyed table."""
     store = TableStore.for_run(spark, "upsert_panel_loads")
-    upsert = DailyUpsert(spark, store.root)
-    return upsert.run(read_panel(spark, tables_dir), max_commits=24)
+    return DailyUpsert(spark, store.root).run(read_panel(spark, tables_dir))

@@ -49,17 +49,17 @@ def stream_current_panel(spark: SparkSession, source_dir: str, out_dir: str, max
     Returns the current panel after every file available now has been merged.
     """
     table = panel_table(spark, out_dir)
-    quarantine = os.path.join(out_dir, "panel_quarantine")
     stream = (
         spark.readStream.schema(panel_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.persist(), quarantine, batch_id)
-        batch.unpersist()
+        table.merge(batch, batch_id)
 
     _run(stream.writeStream.foreachBatch(merge), os.path.join(out_dir, "_checkpoint_panel"))
+    if table.commits():
+        table.write_quarantine(os.path.join(out_dir, "panel_quarantine"))
     return table.current()
 
 
@@ -87,9 +87,7 @@ class ScoreStream:
         self.performance_path = os.path.join(out_dir, "monthly_performance")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        months = self.predictions.merge(batch, os.path.join(self.out_dir, "prediction_quarantine"), batch_id)
-        batch.unpersist()
+        months = self.predictions.merge(batch, batch_id)
         if not months:
             return
         current = self.predictions.current(months)
@@ -107,6 +105,8 @@ class ScoreStream:
             .parquet(source_dir)
         )
         _run(stream.writeStream.foreachBatch(self.on_batch), os.path.join(self.out_dir, "_checkpoint_scores"))
+        if self.predictions.commits():
+            self.predictions.write_quarantine(os.path.join(self.out_dir, "prediction_quarantine"))
 
     def holdings_table(self) -> DataFrame:
         return read_months_table(self.spark, self.holdings_path, "model").select(

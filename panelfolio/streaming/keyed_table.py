@@ -1,39 +1,45 @@
-"""A keyed table of latest versions, updated one batch at a time.
-
-The table keeps, per key, every distinct row carrying the key's latest
-timestamp: one row for a current key, several for a key in conflict.  Merging a
-batch unions it with the table's rows of the months the batch touches, keeps
-the latest distinct rows per key, and replaces only those month partitions.
-The merge is commutative and idempotent, so the final table depends neither on
-batch sizes, on their order, nor on a batch being merged twice after a restart.
+"""A keyed table of latest versions, fed one batch at a time.
+
+Every batch is appended as new files and becomes part of the table when its
+commit marker appears, an empty file that is created in one step.  Nothing is
+ever rewritten, so a stop at any point loses nothing: files without a marker are
+not read, and the batch is written again.  Readers reduce the committed rows to
+the latest version per key, so the table depends neither on batch sizes nor on
+their order, nor on a batch being delivered twice.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelfolio.functions.columns import month_of, year_of
+from panelfolio.operators.versions import Versions, reduce_versions
 
-PARTITIONS = ("_yr", "_mo")
 
+@dataclass(frozen=True)
+class Commit:
+    """One committed part of a batch, with the number and the checksum of its rows."""
 
-def latest_distinct(df: DataFrame, keys, ts: str) -> DataFrame:
-    """Distinct rows (null = null, NaN = NaN) carrying their key's latest ``ts``."""
-    keys = list(keys)
-    distinct = df.dropDuplicates()
-    latest = distinct.groupBy(*keys).agg(F.max(ts).alias("_latest"))
-    return distinct.join(latest, keys).where(F.col(ts) == F.col("_latest")).drop("_latest")
+    batch: str
+    run: str
+    n_rows: int
+    checksum: int
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def batch_sums(rows: DataFrame, columns) -> dict[str, tuple[int, int]]:
+    """Number and checksum of the rows of each ``_batch``; both add up over parts of a batch."""
+    checksum = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    found = rows.groupBy("_batch").agg(F.count(F.lit(1)).alias("n"), checksum.alias("checksum")).collect()
+    return {r["_batch"]: (r["n"], int(r["checksum"])) for r in found}
 
 
 class KeyedVersionTable:
-    """Latest versions of keyed records, partitioned by the month of ``date``."""
+    """Versions of keyed records; ``date`` is the key column that months are taken from."""
 
     def __init__(self, spark: SparkSession, path: str, keys, ts: str, columns, date: str = "datadate"):
         self.spark = spark
@@ -42,69 +48,64 @@ class KeyedVersionTable:
         self.ts = ts
         self.columns = list(columns)
         self.date = date
+        self._schema: StructType | None = None
 
-    def exists(self) -> bool:
-        return _path_exists(self.spark, self.path)
+    def _file(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def rows(self) -> DataFrame:
-        """Every stored row, including the rows of conflicted keys."""
-        return self.spark.read.parquet(self.path).select(*self.columns)
+    def commits(self) -> list[Commit]:
+        files, folder = self._file("_commits")
+        if not files.exists(folder):
+            return []
+        names = [f.getPath().getName().split(".") for f in files.listStatus(folder)]
+        return [Commit(batch, run, int(n), int(checksum)) for batch, run, n, checksum in names]
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, whose column ``_batch`` names their batch, then commit batch after batch; returns what was written."""
+        rows = rows.select(*self.columns, F.col("_batch").cast("string").alias("_batch"))
+        self._schema = rows.schema
+        run = uuid.uuid4().hex
+        target = f"{self.path}/rows/_run={run}"
+        rows.write.partitionBy("_batch").parquet(target)
+        written = self.spark.read.schema(rows.schema).parquet(target)
+        for batch, (n, checksum) in sorted(batch_sums(written, self.columns).items()):
+            files, marker = self._file(f"_commits/{batch}.{run}.{n}.{checksum}")
+            files.createNewFile(marker)
+        return written
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> list[tuple[int, int]]:
+        """Add ``batch`` unless one with this ``batch_id`` is committed; returns the months it touches."""
+        name = uuid.uuid4().hex if batch_id is None else str(batch_id)
+        if all(c.batch != name for c in self.commits()):
+            batch = self.append(batch.withColumn("_batch", F.lit(name)))
+        months = batch.where(F.col(self.date).isNotNull()).select(year_of(self.date).alias("y"), month_of(self.date).alias("m"))
+        return [(r.y, r.m) for r in months.distinct().collect()]
+
+    def rows(self, batches: list[str] | None = None) -> DataFrame:
+        """Every committed row with its ``_batch``, optionally of some batches only."""
+        commits = [(c.run, c.batch) for c in self.commits() if batches is None or c.batch in set(batches)]
+        if not commits and self._schema is not None:
+            return self.spark.createDataFrame([], self._schema)
+        committed = self.spark.createDataFrame(commits, "_run string, _batch string")
+        stored = self.spark.read.parquet(f"{self.path}/rows").withColumns({c: F.col(c).cast("string") for c in ("_run", "_batch")})
+        return stored.join(committed, ["_run", "_batch"], "left_semi").select(*self.columns, "_batch")
+
+    def versions(self, months=None) -> Versions:
+        rows = self.rows()
+        if months is not None:
+            rows = rows.where((year_of(self.date) * 12 + month_of(self.date)).isin([12 * y + m for y, m in months]))
+        return reduce_versions(rows.select(*self.columns), self.keys, self.ts, self.columns)
 
     def current(self, months=None) -> DataFrame:
         """One row per key whose latest rows agree, optionally of some months only."""
-        stored = self.spark.read.parquet(self.path)
-        if months is not None:
-            stored = stored.where(month_filter(months, "_yr", "_mo"))
-        counts = stored.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("_n"))
-        single = counts.where(F.col("_n") == 1).drop("_n")
-        return stored.join(single, self.keys).select(*self.columns)
-
-    def touched_months(self, batch: DataFrame) -> list[tuple[int, int]]:
-        months = batch.select(year_of(self.date).alias("y"), month_of(self.date).alias("m")).distinct().collect()
-        return [(r.y, r.m) for r in months]
-
-    def merge(self, batch: DataFrame, quarantine: str | None = None, batch_id: int | None = None):
-        """Merge ``batch`` (rows with a non-null date); returns the months it touched.
-
-        With ``quarantine``, the batch's rows without a date and the rows that
-        the merge displaces go to that table, in a partition per ``batch_id``
-        that a replay of the same batch replaces.
-        """
-        if quarantine is not None:
-            self._quarantine(batch, quarantine, batch_id)
-        batch = batch.where(F.col(self.date).isNotNull()).select(*self.columns)
-        months = self.touched_months(batch)
-        if not months:
-            return []
-        incoming = batch
-        if self.exists():
-            stored = self.spark.read.parquet(self.path)
-            wanted = F.lit(False)
-            for y, m in months:
-                wanted = wanted | ((F.col("_yr") == y) & (F.col("_mo") == m))
-            incoming = incoming.unionByName(stored.where(wanted).select(*self.columns))
-        merged = latest_distinct(incoming, self.keys, self.ts).withColumn(
-            "_yr", year_of(self.date)).withColumn("_mo", month_of(self.date))
-        # The merged rows are written from a checkpoint so the write does not
-        # read the partitions it replaces.
-        merged = merged.checkpoint(eager=True)
-        if quarantine is not None:
-            latest = merged.groupBy(*self.keys).agg(F.max(self.ts).alias("_latest"))
-            displaced = incoming.join(latest, self.keys).where(F.col(self.ts) < F.col("_latest"))
-            self._write_quarantine(
-                displaced.select(*self.keys, self.ts, F.lit("superseded").alias("reason")), quarantine, batch_id, "displaced"
-            )
-        overwrite_partitions(merged, self.path, PARTITIONS)
-        return months
-
-    def _quarantine(self, batch: DataFrame, path: str, batch_id) -> None:
-        keyless = batch.where(F.col(self.date).isNull()).select(
-            *self.keys, self.ts, F.lit(f"null_{self.date}").alias("reason"))
-        self._write_quarantine(keyless, path, batch_id, "keyless")
-
-    def _write_quarantine(self, rows: DataFrame, path: str, batch_id, kind: str) -> None:
-        out = rows.withColumn("_batch", F.lit(int(batch_id or 0))).withColumn("_kind", F.lit(kind))
-        overwrite_partitions(out, path, ("_batch", "_kind"))
+        return self.versions(months).current
+
+    def write_quarantine(self, folder: str) -> DataFrame:
+        """List all rows that ``current`` leaves out, with the reason, in a new table below ``folder``."""
+        target = f"{folder}/{uuid.uuid4().hex}"
+        self.versions().quarantine.write.parquet(target)
+        return self.spark.read.parquet(target)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:

@@ -94,3 +94,51 @@ def test_daily_upsert_reruns_and_resumes(spark):
     assert DailyUpsert(spark, root).committed() == (n_all, last)
     assert n_first < n_all
     assert_same_rows(again.collect(), expect)
+
+
+def test_later_deliveries_of_a_committed_day_arrive(spark):
+    deliveries = _deliveries(spark)
+    root = tempfile.mkdtemp(prefix="upsert-")
+    first = deliveries.where("gvkey < '00000004'")
+    DailyUpsert(spark, root).run(first)
+    only_new = DailyUpsert(spark, root).run(deliveries.where("gvkey >= '00000004'"))
+    assert_same_rows(only_new.collect(), _expected(deliveries).collect())
+    whole = DailyUpsert(spark, root)
+    assert_same_rows(whole.run(deliveries).collect(), _expected(deliveries).collect())
+    assert whole.table.rows().count() == deliveries.count()
+
+
+def test_stop_between_commits_loses_nothing(spark):
+    deliveries = _deliveries(spark)
+    root = tempfile.mkdtemp(prefix="upsert-")
+    stopped = DailyUpsert(spark, root)
+    make = stopped.table._file
+    calls = []
+
+    def stop_at_third_marker(name):
+        if "." in name:
+            calls.append(name)
+            if len(calls) == 3:
+                raise KeyboardInterrupt
+        return make(name)
+
+    stopped.table._file = stop_at_third_marker
+    try:
+        stopped.run(deliveries)
+    except KeyboardInterrupt:
+        pass
+    resumed = DailyUpsert(spark, root)
+    assert resumed.committed()[0] == 2
+    assert_same_rows(resumed.run(deliveries).collect(), _expected(deliveries).collect())
+    assert resumed.table.rows().count() == deliveries.count()
+
+
+def test_quarantine_lists_every_row_left_out(spark):
+    deliveries = _deliveries(spark)
+    table = KeyedVersionTable(spark, tempfile.mkdtemp(prefix="left-out-"), C.PANEL_KEYS, "loaded_at", C.PANEL_COLUMNS)
+    table.merge(deliveries, 0)
+    table.merge(deliveries, 0)
+    got = table.write_quarantine(tempfile.mkdtemp(prefix="quarantine-"))
+    expect = reduce_versions(deliveries, C.PANEL_KEYS, "loaded_at", C.PANEL_COLUMNS).quarantine
+    assert_same_rows(got.collect(), expect.collect())
+    assert {"superseded", "null_datadate"} <= {r.reason for r in got.collect()}
