@@ -67,7 +67,7 @@ class KeyedVersionTable:
         self._schema = rows.schema
         run = uuid.uuid4().hex
         target = f"{self.path}/rows/_run={run}"
-        rows.write.partitionBy("_batch").parquet(target)
+        rows.write.parquet(target)
         written = self.spark.read.schema(rows.schema).parquet(target)
         for batch, (n, checksum) in sorted(batch_sums(written, self.columns).items()):
             files, marker = self._file(f"_commits/{batch}.{run}.{n}.{checksum}")
