@@ -184,6 +184,25 @@ def test_neighbours_recall(spark):
     assert len(found) == 60 and hits >= 54
 
 
+@pytest.mark.parametrize("clustered", [False, True])
+def test_neighbours_recall_over_many_blocks(spark, monkeypatch, clustered):
+    monkeypatch.setattr(neighbours, "BLOCK", 8)
+    monkeypatch.setattr(neighbours, "PLACING", 0, raising=False)
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 32))
+    if clustered:
+        vectors = np.repeat(vectors[:500], 6, axis=0) + 0.01 * vectors
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(rows, every=50).collect()}
+    unit = neighbours.unit(vectors)
+    hits = 0
+    for query in range(0, 3000, 50):
+        cosine = unit @ unit[query]
+        cosine[query] = -9
+        hits += sum((query, int(i)) in found for i in np.argsort(-cosine)[:5])
+    assert len(found) == 300 and hits >= 270
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
