@@ -116,6 +116,15 @@ def test_personal_data(docs):
     assert redacted[14].n_chars == len(redacted[14].text) and redacted[0].text is None
 
 
+def test_proposals_depend_on_their_own_text_only(spark):
+    # Addresses made up for the test.
+    cases = ["host 10 .0 .0 .1 is down", "host 10.0.0.1 is down", "ask jane [at] example [dot] org", "call 212-555-0142"]
+    text = privacy.F.col("text")
+    rows = spark.createDataFrame([(t,) for t in cases], "text string").select(
+        text.rlike(privacy.PROMISING).alias("tried"), privacy.proposals(text)["kind"].alias("kinds")).collect()
+    assert [(r.tried, r.kinds) for r in rows] == [(True, [1]), (True, [1]), (True, [0]), (True, [3])]
+
+
 def test_language_model_counts(docs, texts):
     words = {i: [*t.encode().lower().split(), None] for i, t in texts.items()}
     id_ = language_model.F.col("doc_id")
