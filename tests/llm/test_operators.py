@@ -125,6 +125,20 @@ def test_proposals_depend_on_their_own_text_only(spark):
     assert [(r.tried, r.kinds) for r in rows] == [(True, [1]), (True, [1]), (True, [0]), (True, [3])]
 
 
+def test_personal_data_in_loose_forms(spark):
+    # Contact data and numbers made up for the test.
+    cases = {
+        "ask jane [at] example [dot] org today": "email:4:31", "ask jane(at)example.org today": "email:4:23",
+        "host 10 .0 .0 .1 is down": "ip:5:16", "host 10[.]0[.]0[.]1 is down": "ip:5:19", "host 612 .0 .0 .1 is down": "",
+        "paid by 4111.1111.1111.1111 now": "card:8:27", "paid by 4111.1111.1111.1112 now": "",
+        "call (212) 555-0142 now": "phone:5:19", "call 212-555-0142 now": "phone:5:17", "pay 12345.6789 now": "",
+        "two @ 2.50 each": "", "meet @ noon. Then go": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.text: r.spans for r in privacy.with_spans(docs).select("text", privacy.listed(privacy.F.col("spans")).alias("spans")).collect()}
+    assert found == cases
+
+
 def test_language_model_counts(docs, texts):
     words = {i: [*t.encode().lower().split(), None] for i, t in texts.items()}
     id_ = language_model.F.col("doc_id")
