@@ -1,11 +1,11 @@
-"""License scans: set-similarity join of text lines with license templates.
-
-A line holds a license when it has at least a given share of a template's
-distinct words.  The join is exact and needs few comparisons: template words are
-ordered from rare to common by how many documents hold them, so a matching line
-must hold one of a template's few rarest words (prefix filter), be long enough
-(length filter), and have enough words left after the first shared one
-(positional filter).  Fixed phrases are found beside it, word by word.
+"""License scans: set-similarity join of runs of words with license templates.
+
+A text holds a license when a run of its words, a little longer than the
+template and regardless of line breaks, has at least a given share of the
+template's distinct words.  The join is exact and needs few comparisons: template
+words are ordered from rare to common by how many documents hold them, so a
+matching run must hold one of a template's few rarest words (prefix filter), and
+only the runs around these are compared.  Fixed phrases are found beside it, word by word.
 Everything is built-in Spark SQL.
 """
 
@@ -57,38 +57,43 @@ def phrase_places(text: Column, phrases: tuple[tuple[str, str], ...] = PHRASES)
 
 
 def order_templates(docs: DataFrame, templates: tuple[tuple[str, str], ...], threshold: float) -> DataFrame:
-    """A row for each prefix word of each template: the word, its place, and the template's words from rare to common."""
+    """A row for each prefix word of each template: the word, the template's words, how many a run needs, and its length."""
     spark = docs.sparkSession
-    sets = [(label, set(text.split())) for label, text in templates]
-    known = sorted(set().union(*(words for _, words in sets)))
+    sets = [(label, set(text.split()), len(text.split()) * 5 // 4 + 1) for label, text in templates]
+    known = sorted(set().union(*(words for _, words, _ in sets)))
     held = docs.select(F.explode(F.array_intersect(words_of(F.col("text")), F.array(*map(F.lit, known)))).alias("word"))
     counts = dict(held.groupBy("word").count().collect())  # template words only
     rows = []
-    for template, (label, words) in enumerate(sets):
+    for label, words, width in sets:
         ordered = sorted(words, key=lambda w: (counts.get(w, 0), w))
         need = math.ceil(threshold * len(ordered) - 1e-9)
-        rows += [(ordered[i], i, template, label, ordered, need) for i in range(len(ordered) - need + 1)]
-    return spark.createDataFrame(rows, "word string, place int, template int, label string, words array<string>, need int")
+        rows += [(ordered[i], label, ordered, need, width) for i in range(len(ordered) - need + 1)]
+    return spark.createDataFrame(rows, "word string, label string, words array<string>, need int, width int")
 
 
-def matching_lines(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """Every line and template with at least ``threshold`` of the template's distinct words: doc_id, line, label, containment.
+def matching_runs(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+    """Where a run of words has at least ``threshold`` of a template's distinct words: doc_id, label, containment.
 
-    Null and empty texts have no lines that match.
+    Null and empty texts have no runs that match.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     index = order_templates(texts, templates, threshold)
-    rare = sorted({r.word for r in index.select("word").collect()})
-    seen = texts.where(F.col("text").rlike("(?i)" + "|".join(rare))).select("doc_id", F.posexplode(F.split("text", r"\R")).alias("line", "block"))
-    sets = seen.where(F.col("block").rlike("(?i)" + "|".join(rare))).select(
-        "doc_id", "line", F.array_distinct(words_of(F.col("block"))).alias("held"))
-    probes = sets.where(F.arrays_overlap("held", F.array(*map(F.lit, rare)))).select(
-        "doc_id", "line", "held", F.explode(F.array_intersect("held", F.array(*map(F.lit, rare)))).alias("word"))
-    pairs = probes.join(F.broadcast(index), "word").where(
-        (F.size("held") >= F.col("need")) & (F.size("words") - F.col("place") >= F.col("need")))
-    shared = F.size(F.array_intersect("words", "held"))
-    return pairs.where(shared >= F.col("need")).select(
-        "doc_id", "line", "label", (shared / F.size("words")).alias("containment"))
+    keys = index.select("word", "width").collect()
+    rare, reach = sorted({r.word for r in keys}), max(r.width for r in keys)
+
+    def surroundings(words: Column) -> Column:  # of each rare word, as far as a run with it can reach
+        places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
+        return F.transform(places, lambda i: F.struct(
+            F.get(words, i).alias("word"), F.least(i, F.lit(reach - 1)).alias("at"),
+            F.slice(words, F.greatest(i - reach + 2, F.lit(1)), F.lit(2 * reach - 1)).alias("near")))
+
+    probes = texts.where(F.col("text").rlike("(?i)" + "|".join(rare))).select(
+        "doc_id", F.explode(let(words_of(F.col("text")), surroundings)).alias("x")).select("doc_id", "x.*")
+    pairs = probes.join(F.broadcast(index), "word").where(F.size(F.array_intersect("words", "near")) >= F.col("need"))
+    starts = F.sequence(F.greatest(F.col("at") - F.col("width") + 2, F.lit(1)), F.col("at") + 1)
+    shared = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect("words", F.slice("near", i, F.col("width"))))))
+    return pairs.withColumn("shared", shared).where(F.col("shared") >= F.col("need")).select(
+        "doc_id", "label", (F.col("shared") / F.size("words")).alias("containment"))
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,12 +103,12 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     in the text, 0 where nothing was found.  Null texts count as empty; rows that
     share a ``doc_id`` share their template labels.
     """
-    by_line = matching_lines(docs, templates, threshold).groupBy("doc_id").agg(
+    by_text = matching_runs(docs, templates, threshold).groupBy("doc_id").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("best"))
     text = whole_text()
     base = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), phrase_places(text).alias("places"))
     joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
-    return base.join(by_line, "doc_id", "left").select(
+    return base.join(by_text, "doc_id", "left").select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places.start").alias("first_word"), F.array_max("places.start").alias("last_word"),
         joined(F.col("places.label")).alias("base_labels"),

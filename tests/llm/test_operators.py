@@ -106,6 +106,18 @@ def test_licenses(docs, texts):
     assert all(r.labels == "" and r.score == 0 for i, r in found.items() if i != 13) and len(found) == len(texts)
 
 
+def test_wrapped_licenses(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated files",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy",
+        "": " and some more words ".join(["released", "under", "the", "mit", "license"]),
+    }
+    docs = spark.createDataFrame([(i, "word " * 50 * i + t) for i, t in enumerate(notices.values())], "doc_id long, text string")
+    found = rows_by_id(licenses.scan_licenses(docs))
+    assert [found[i].labels for i in range(4)] == list(notices)
+
+
 def test_personal_data(docs):
     spans = privacy.with_spans(docs).select("doc_id", privacy.listed(privacy.F.col("exact")).alias("exact"))
     found = {r.doc_id: r.exact for r in spans.collect()}
