@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelfolio.llm.steps import ROW, with_row_keys
 from panelfolio.llm.text import WORD, read_documents, word_count
 from panelfolio.store import TableStore
 
@@ -89,8 +90,8 @@ def plan_quotas(shards: pd.DataFrame, weights: tuple[float, ...] = WEIGHTS, bloc
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int = BLOCK_WORDS,
-                  most: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted (column ``taken``).
+                  most: int = MOST_REPEATS, seed: int = 7, key: str = "doc_id") -> DataFrame:
+    """How many words of each document the mix takes, repeats counted (column ``taken``), by its ``key``.
 
     Sources get ``weights`` in turn, by code point, a null source last.  Null
     texts have size 0 and are not taken.  Of the table, only one row for each
@@ -98,27 +99,29 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_w
     """
     spark = docs.sparkSession
     store = TableStore.for_run(spark, "source_mix")
-    sized = store.write(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+    # Documents without an id are told apart by their texts.
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    sized = store.write(docs.select(
+        F.col(key), "source", word_count().alias("size"), place.alias("place")), "sizes")
     shares = sized.groupBy("source").agg(F.sum("size").alias("source_words"))
     n_shards = F.least(F.lit(MOST_SHARDS), F.ceil(F.col("source_words") / SHARD_WORDS) + 1)
-    place = F.xxhash64(F.lit(seed), "doc_id")
     sharded = sized.join(F.broadcast(shares.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", place.alias("place"), F.pmod(place, n_shards).alias("shard"))
+        key, "source", "size", "place", F.pmod("place", n_shards).alias("shard"))
     totals = sharded.groupBy("source", "shard").agg(F.sum("size").alias("words")).toPandas()
     if totals.empty:
-        return sized.select("doc_id", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
+        return sized.select(key, "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
                             F.lit(0).cast("long").alias("taken"))
     rows = plan_quotas(totals, weights, block_words, most).astype({"source": object})
     quotas = spark.createDataFrame(
         [(None if pd.isna(r.source) else r.source, int(r.shard), int(r.words), int(r.source_size), float(r.target), int(r.quota))
          for r in rows.itertuples()], "of string, part long, words long, source_size long, target double, quota long")
-    order = Window.partitionBy("source", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("source", "shard").orderBy("place", key, "size").rowsBetween(Window.unboundedPreceding, 0)
     laid = sharded.withColumn("end", F.sum("size").over(order))
     rest = F.col("quota") % F.col("words")
     part = F.greatest(F.lit(0), F.least(F.col("end"), rest) - (F.col("end") - F.col("size")))
     taken = F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words")) * F.col("size") + part).otherwise(0)
     return laid.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part"))).select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+        key, "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def first_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,14 +139,16 @@ def first_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def draw_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
     """The mix itself: a row for each time a document is taken, cut where only its first words are.
 
-    ``doc_id`` must be unique.  ``n_chars``, if there, follows the text.
+    Rows are drawn one by one, also where their ``doc_id`` is null or repeated.
+    ``n_chars``, if there, follows the text.
     """
-    mixed = mix_documents(docs, weights, seed=seed).where("taken > 0").select(
-        F.col("doc_id").alias("of"), F.col("size").alias("whole"), F.col("taken").alias("words"))
+    keyed = with_row_keys(TableStore.for_run(docs.sparkSession, "drawn_mix"), docs)
+    mixed = mix_documents(keyed, weights, seed=seed, key=ROW).where("taken > 0").select(
+        F.col(ROW).alias("of"), F.col("size").alias("whole"), F.col("taken").alias("words"))
     rest = (F.col("words") % F.col("whole")).cast("int")
     times = F.concat(F.array_repeat(F.lit(None).cast("int"), F.floor(F.col("words") / F.col("whole")).cast("int")),
                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    drawn = docs.join(mixed, F.col("doc_id") == F.col("of")).select(*(docs[c] for c in docs.columns), F.explode(times).alias("cut"))
+    drawn = keyed.join(mixed, keyed[ROW] == mixed["of"]).select(*(keyed[c] for c in docs.columns), F.explode(times).alias("cut"))
     out = drawn.mapInArrow(first_words, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 

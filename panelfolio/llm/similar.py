@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfolio.llm.steps import connected, settle
+from panelfolio.llm.steps import ROW, connected, settle, with_row_keys
 from panelfolio.llm.text import portions, read_documents, split_words
 from panelfolio.session import ship_package
 from panelfolio.store import TableStore
@@ -188,9 +188,15 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that resemble one with a smaller ``doc_id`` of their group."""
-    repeated = group_similar(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group, that with the smallest ``doc_id``; null or repeated ones are no special case."""
+    store = TableStore.for_run(docs.sparkSession, "distinct")
+    keyed = with_row_keys(store, docs)
+    groups = group_similar(keyed.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    placed = settle(store, keyed.select(ROW, "doc_id").join(groups, ROW), "placed")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
+    kept = settle(store, placed.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1"), "kept")
+    repeated = placed.join(kept, "component_id").where(F.col(ROW) != F.col("kept")).select(ROW)
+    return keyed.join(repeated, ROW, "left_anti").select(docs.columns)
 
 
 def run_similar_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from panelfolio.store import TableStore
 
+ROW = "_row_key"
+
 
 def settle(store: TableStore, df: DataFrame, name: str) -> DataFrame:
     """Write ``df``, read it back, and let go of the shuffle files that made it.
@@ -22,6 +24,11 @@ def settle(store: TableStore, df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def with_row_keys(store: TableStore, df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row in ``ROW``, written so that it stays the same."""
+    return settle(store, df.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+
+
 def connected(store: TableStore, links: DataFrame, name: str) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked with over any path, for links ``a``, ``b`` between longs.
 

@@ -179,6 +179,18 @@ def test_mix_reaches_targets(docs, texts):
     assert {r.doc_id: r.words for r in drawn.collect()} == {i: r.taken for i, r in found.items() if r.taken}
 
 
+def test_null_and_repeated_ids(spark):
+    rng = random.Random(3)
+    first, *others = (prose(rng, 60) for _ in range(5))
+    rows = [(1, first), (2, first), (2, others[0]), (3, others[1]), (3, others[1]), (None, others[2]), (None, others[3]), (None, first)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    kept = [(r.doc_id, r.text) for r in similar.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (2, others[0]), (3, others[1]), (None, others[2]), (None, others[3])], key=str)
+    drawn = mixing.draw_mix(docs)
+    assert abs(drawn.agg(mixing.F.sum(mixing.word_count())).first()[0] - 60 * len(rows)) <= 3 * mixing.BLOCK_WORDS
+    assert drawn.where("doc_id is null").count() >= 2
+
+
 def test_apportionment_follows_quotients():
     assert mixing.sainte_lague([53.0, 24.0, 23.0], 7, [99] * 3) == [3, 2, 2]
     assert mixing.capped_targets([10, 100, 100], [1, 1, 1]) == [30.0, 90.0, 90.0]
