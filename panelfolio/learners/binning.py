@@ -28,18 +28,13 @@ def feature_edges(df: DataFrame, names, max_bins: int = MAX_BINS, features: str
     """Edges per feature name from the array column ``features`` (nulls skipped)."""
     names = list(names)
     probs = [j / max_bins for j in range(1, max_bins)]
-    aggs = []
-    for i, _ in enumerate(names):
-        v = F.col(features)[i]
-        aggs.append(F.approx_count_distinct(v, DISTINCT_RSD).alias(f"d{i}"))
-        aggs.append(F.percentile_approx(v, probs, QUANTILE_ACCURACY).alias(f"q{i}"))
-    sketch = df.agg(*aggs).first()
-
-    small = [i for i in range(len(names)) if sketch[f"d{i}"] <= EXACT_SET_LIMIT]
-    exact = {}
-    if small:
-        row = df.agg(*[F.array_sort(F.collect_set(F.col(features)[i])).alias(f"s{i}") for i in small]).first()
-        exact = {i: np.asarray(row[f"s{i}"], dtype="float64") for i in small}
+    values = df.select(F.posexplode(features).alias("i", "v")).where("v IS NOT NULL AND NOT isnan(v)")
+    sketches = values.groupBy("i").agg(
+        F.approx_count_distinct("v", DISTINCT_RSD).alias("distinct"), F.percentile_approx("v", probs, QUANTILE_ACCURACY).alias("quantiles"))
+    sketch = {r.i: r for r in sketches.collect()}
+    small = [i for i, r in sketch.items() if r.distinct <= EXACT_SET_LIMIT]
+    sets = values.where(F.col("i").isin(small)).groupBy("i").agg(F.array_sort(F.collect_set("v")).alias("values"))
+    exact = {r.i: np.asarray(r["values"], dtype="float64") for r in sets.collect()} if small else {}
 
     edges = {}
     for i, name in enumerate(names):
@@ -47,8 +42,7 @@ def feature_edges(df: DataFrame, names, max_bins: int = MAX_BINS, features: str
         if values is not None and len(values) <= max_bins:
             edges[name] = (values[:-1] + values[1:]) / 2.0 if len(values) > 1 else np.empty(0)
         else:
-            q = sketch[f"q{i}"]
-            edges[name] = np.unique(np.asarray(q, dtype="float64")) if q is not None else np.empty(0)
+            edges[name] = np.unique(np.asarray(sketch[i].quantiles, dtype="float64")) if i in sketch else np.empty(0)
     return edges
 
 
@@ -56,18 +50,3 @@ def edges_table(spark, edges: dict[str, np.ndarray]) -> DataFrame:
     """(feature, edge_index, edge) rows, edge_index counted from 1."""
     rows = [(name, j + 1, float(e)) for name, arr in edges.items() for j, e in enumerate(arr)]
     return spark.createDataFrame(rows, "feature string, edge_index int, edge double")
-
-
-def bin_matrix(x: np.ndarray, edge_list, missing_bin: int = MAX_BINS) -> np.ndarray:
-    """Bin indices (uint8) of an (n, p) float matrix; NaN goes to ``missing_bin``.
-
-    A value equal to an edge falls in the lower bin.
-    """
-    n, p = x.shape
-    out = np.empty((n, p), dtype=np.uint8)
-    for f in range(p):
-        col = x[:, f]
-        b = np.searchsorted(edge_list[f], col, side="left")
-        b = np.where(np.isnan(col), missing_bin, b)
-        out[:, f] = b.astype(np.uint8)
-    return out

@@ -9,12 +9,16 @@ never recompute the version reduction, and all learners see identical rows.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfolio import config as C
-from panelfolio.learners import extra_trees, hist_boosting, mllib_trees
 from panelfolio.learners.binning import edges_table, feature_edges
+from panelfolio.learners.boosting import fit_boosting
+from panelfolio.learners.catalog import LEARNERS, Learner
+from panelfolio.learners.model import TreeModel, load_model
 from panelfolio.operators.features import all_features_present, feature_columns
 from panelfolio.operators.portfolio import daily_risk_free, monthly_performance, monthly_risk_free, portfolio_returns
 from panelfolio.operators.stats import performance_summary
@@ -59,148 +63,124 @@ class LearningSplit:
         """Training rows with a label; features may be missing (boosting)."""
         return self._spread(self.matrix.where((F.col("sample") == "train") & F.col("label").isNotNull()))
 
-    def test_complete(self) -> DataFrame:
-        """Test rows with every feature present; the label may be missing."""
-        return self.matrix.where((F.col("sample") == "test") & all_features_present())
-
-    def test_all(self) -> DataFrame:
-        return self.matrix.where(F.col("sample") == "test")
-
+    def test_rows(self, learner: Learner) -> DataFrame:
+        """The test rows that ``learner`` can score; the label may be missing."""
+        tests = self.matrix.where(F.col("sample") == "test")
+        return tests if learner.takes_missing else tests.where(all_features_present())
 
-def _as_scores(scored: DataFrame) -> DataFrame:
-    return scored.select("gvkey", "datadate", "yr", "mo", "score", F.col("label").alias("ret"))
-
-
-def decision_tree_scores(split: LearningSplit, name: str = "tree", min_leaf: int = 75):
-    train = split.train_complete().persist()
-    model = mllib_trees.fit_decision_tree(train, min_leaf=min_leaf)
-    model.write().save(split.store.subfolder(f"model_{name}"))
-    scores = split.store.write(_as_scores(mllib_trees.predict(model, split.test_complete())), f"scores_{name}")
-    train.unpersist()
-    return model, scores
 
+def fit_learner(split: LearningSplit, name: str, learner: Learner, complete_only: bool = False) -> tuple[TreeModel, DataFrame]:
+    """Fit on the training rows, save the model as ``model_<name>`` and write its scores of the test rows.
 
-def random_forest_scores(split: LearningSplit, name: str = "forest", trees: int = 150, min_leaf: int = 150):
-    train = split.train_complete().persist()
-    model = mllib_trees.fit_random_forest(train, trees=trees, min_leaf=min_leaf)
-    model.write().save(split.store.subfolder(f"model_{name}"))
-    scores = split.store.write(_as_scores(mllib_trees.predict(model, split.test_complete())), f"scores_{name}")
+    A learner that takes missing features trains on every labelled row, unless
+    ``complete_only`` gives it the same complete rows as the others.
+    """
+    everything = learner.takes_missing and not complete_only
+    train = (split.train_labelled() if everything else split.train_complete()).persist()
+    model = learner.fit(train, feature_columns(split.allow_label_feature))
     train.unpersist()
-    return model, scores
-
+    model.save(split.store, f"model_{name}")
+    return model, write_scores(split.store, model, split.test_rows(learner), f"scores_{name}")
 
-def hist_boosting_scores(split: LearningSplit, name: str = "boost", max_iter: int = 150):
-    train = split.train_labelled().persist()
-    model = hist_boosting.fit(train, feature_columns(split.allow_label_feature), max_iter=max_iter)
-    trees, edges, meta = hist_boosting.model_tables(split.spark, model)
-    split.store.write(trees, f"model_{name}/trees")
-    split.store.write(edges, f"model_{name}/edges")
-    split.store.write(meta, f"model_{name}/settings")
-    scores = split.store.write(_as_scores(hist_boosting.predict(model, split.test_all())), f"scores_{name}")
-    train.unpersist()
-    return model, scores
 
+def write_scores(store: TableStore, model: TreeModel, rows: DataFrame, name: str) -> DataFrame:
+    return store.write(model.predict(rows).select("gvkey", "datadate", "yr", "mo", "score", F.col("label").alias("ret")), name)
 
-def extra_trees_scores(split: LearningSplit, name: str = "extra", trees: int = 150, min_leaf: int = 150):
-    train = split.train_complete().persist()
-    model = extra_trees.fit(train, feature_columns(split.allow_label_feature), trees=trees, min_leaf=min_leaf)
-    split.store.write(extra_trees.model_table(split.spark, model), f"model_{name}/nodes")
-    scores = split.store.write(_as_scores(extra_trees.predict(model, split.test_complete())), f"scores_{name}")
-    train.unpersist()
-    return model, scores
 
+def evaluate_scores(spark: SparkSession, tables_dir: str, scores: DataFrame, store: TableStore, models: list[str],
+                    k: int = C.TOP_K) -> DataFrame:
+    """Trade ``scores`` (with a ``model`` column): holdings, performance rows, comparison.
 
-def evaluate_scores(spark: SparkSession, tables_dir: str, scores: DataFrame, store: TableStore, k: int = C.TOP_K):
-    """Trade ``scores`` (with a ``model`` column): holdings, performance rows, comparison."""
+    Each of ``models`` has a row in the comparison, even if it never holds anything.
+    """
     held = store.write(holdings(scores, k), "holdings", partition_by=("model", "yr", "mo")).select(
-        "model", "gvkey", "datadate", F.col("yr").cast("int"), F.col("mo").cast("int"), "score", "ret", "score_rank"
-    )
+        "model", "gvkey", "datadate", "yr", "mo", "score", "ret", "score_rank")
     store.write(holdings_per_date(held), "holdings_per_date")
     rates = monthly_risk_free(daily_risk_free(read_tbill(spark, tables_dir)))
     perf = store.write(
         monthly_performance(portfolio_returns(held), rates, read_index(spark, tables_dir)), "monthly_performance"
     )
-    return store.write(performance_summary(perf), "model_comparison")
+    groups = spark.createDataFrame([(m,) for m in models], "model string")
+    return store.write(performance_summary(perf, groups=groups), "model_comparison")
 
 
 def tagged(scores: DataFrame, model: str) -> DataFrame:
     return scores.select(F.lit(model).alias("model"), *SCORE_COLUMNS)
 
 
-def single_model_backtest(spark: SparkSession, tables_dir: str, model: str, fit_and_score, job: str,
+def single_model_backtest(spark: SparkSession, tables_dir: str, name: str, job: str, model: str | None = None,
                           allow_label_feature: bool = False) -> DataFrame:
     store = TableStore.for_run(spark, job)
     split = LearningSplit(spark, tables_dir, store, allow_label_feature=allow_label_feature)
-    _, scores = fit_and_score(split, model)
-    return evaluate_scores(spark, tables_dir, tagged(scores, model), store)
+    _, scores = fit_learner(split, name, LEARNERS[name])
+    return evaluate_scores(spark, tables_dir, tagged(scores, model or name), store, [model or name])
+
+
+def single_model_scores(spark: SparkSession, tables_dir: str, name: str, job: str) -> DataFrame:
+    return fit_learner(LearningSplit(spark, tables_dir, TableStore.for_run(spark, job)), name, LEARNERS[name])[1]
 
 
 # Registered jobs.
 
 
 def run_decision_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "decision_tree_scores")
-    _, scores = decision_tree_scores(LearningSplit(spark, tables_dir, store))
-    return scores.select(*SCORE_COLUMNS)
+    return single_model_scores(spark, tables_dir, "tree", "decision_tree_scores")
 
 
 def run_random_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "random_forest_scores")
-    _, scores = random_forest_scores(LearningSplit(spark, tables_dir, store))
-    return scores.select(*SCORE_COLUMNS)
+    return single_model_scores(spark, tables_dir, "forest", "random_forest_scores")
+
+
+def run_extra_trees_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return single_model_scores(spark, tables_dir, "extra", "extra_trees_scores")
+
+
+def run_hist_boosting_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return single_model_scores(spark, tables_dir, "boost", "hist_boosting_scores")
 
 
 def run_decision_tree_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per leaf of the fitted tree: training rows, their mean label, test rows."""
+    """Per leaf of the saved tree: training rows, their mean label, and the test rows that fall in it."""
     store = TableStore.for_run(spark, "decision_tree_leaves")
     split = LearningSplit(spark, tables_dir, store)
-    train = split.train_complete().persist()
-    model = mllib_trees.fit_decision_tree(train)
-    model.write().save(store.subfolder("model_tree"))
-    fitted = mllib_trees.predict(model, train).groupBy(F.col("leaf").cast("bigint").alias("leaf_id")).agg(
-        F.count(F.lit(1)).alias("n_train"), F.avg("label").alias("mean_label")
-    )
-    tested = mllib_trees.predict(model, split.test_complete()).groupBy(
-        F.col("leaf").cast("bigint").alias("leaf_id")
-    ).agg(F.count(F.lit(1)).alias("n_test"))
-    out = fitted.join(tested, "leaf_id", "left").select(
-        "leaf_id", "n_train", "mean_label", F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test")
-    )
-    result = store.write(out, "tree_leaves")
-    train.unpersist()
-    return result
+    fit_learner(split, "tree", LEARNERS["tree"])
+    model = load_model(spark, store.path("model_tree"))
+    tested = model.predict(split.test_rows(LEARNERS["tree"]), with_leaf=True).groupBy("leaf").agg(F.count(F.lit(1)).alias("n_test"))
+    leaves = store.read("model_tree/nodes").where("feature < 0").select(F.col("node").alias("leaf"), "n_rows", "value")
+    return store.write(leaves.join(tested, "leaf", "left").select(
+        F.col("leaf").alias("leaf_id"), F.col("n_rows").cast("bigint").alias("n_train"), F.col("value").alias("mean_label"),
+        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test")), "tree_leaves")
 
 
 def run_decision_tree_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return single_model_backtest(spark, tables_dir, "tree", decision_tree_scores, "decision_tree_backtest")
+    return single_model_backtest(spark, tables_dir, "tree", "decision_tree_backtest")
 
 
 def run_random_forest_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return single_model_backtest(spark, tables_dir, "forest", random_forest_scores, "random_forest_backtest")
+    return single_model_backtest(spark, tables_dir, "forest", "random_forest_backtest")
 
 
-def run_leaky_tree_parity_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tree backtest with the realised return left among the features, by explicit choice."""
-    return single_model_backtest(
-        spark, tables_dir, "tree_leaky", decision_tree_scores, "leaky_tree_parity_backtest", allow_label_feature=True
-    )
+def run_extra_trees_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return single_model_backtest(spark, tables_dir, "extra", "extra_trees_backtest")
 
 
-def run_hist_boosting_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "hist_boosting_scores")
-    _, scores = hist_boosting_scores(LearningSplit(spark, tables_dir, store))
-    return scores.select(*SCORE_COLUMNS)
+def run_hist_boosting_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return single_model_backtest(spark, tables_dir, "boost", "hist_boosting_backtest")
+
+
+def run_leaky_tree_parity_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree backtest with the realised return left among the features, by explicit choice."""
+    return single_model_backtest(spark, tables_dir, "tree", "leaky_tree_parity_backtest", "tree_leaky", allow_label_feature=True)
 
 
 def run_boosting_validation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and held-out loss after each boosting iteration of the fit."""
     store = TableStore.for_run(spark, "boosting_validation_curve")
-    model, _ = hist_boosting_scores(LearningSplit(spark, tables_dir, store))
-    curve = spark.createDataFrame(
-        [(int(i), float(a), float(b)) for i, a, b in model.curve],
-        "iteration int, train_loss double, holdout_loss double",
-    )
-    return store.write(curve, "validation_curve")
+    train = LearningSplit(spark, tables_dir, store).train_labelled().persist()
+    model, curve = fit_boosting(train, feature_columns(False))
+    train.unpersist()
+    model.save(store, "model_boost")
+    return store.write(spark.createDataFrame(curve, "iteration int, train_loss double, holdout_loss double"), "validation_curve")
 
 
 def run_feature_quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,42 +192,16 @@ def run_feature_quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame
     return edges_table(spark, edges)
 
 
-def run_hist_boosting_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return single_model_backtest(spark, tables_dir, "boost", hist_boosting_scores, "hist_boosting_backtest")
-
-
-def run_extra_trees_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "extra_trees_scores")
-    _, scores = extra_trees_scores(LearningSplit(spark, tables_dir, store))
-    return scores.select(*SCORE_COLUMNS)
-
-
-def run_extra_trees_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return single_model_backtest(spark, tables_dir, "extra", extra_trees_scores, "extra_trees_backtest")
-
-
-LEARNERS = (
-    ("tree", decision_tree_scores),
-    ("forest", random_forest_scores),
-    ("extra", extra_trees_scores),
-    ("boost", hist_boosting_scores),
-)
-
-
 def compare_models(spark: SparkSession, tables_dir: str, store: TableStore, cutoff_year: int = C.CUTOFF_YEAR,
                    k: int = C.TOP_K) -> DataFrame:
     """Fit the four learners on one written split and compare their top-k portfolios.
 
-    Every learner reads the same feature matrix table, so all see identical
-    training rows; the scores of all models are traded in one plan.
+    All four train on the same complete rows; the scores of all models are
+    traded in one plan.
     """
     split = LearningSplit(spark, tables_dir, store, cutoff_year=cutoff_year)
-    scored = None
-    for name, fit_and_score in LEARNERS:
-        _, scores = fit_and_score(split, name)
-        part = tagged(scores, name)
-        scored = part if scored is None else scored.unionByName(part)
-    return evaluate_scores(spark, tables_dir, scored, store, k)
+    scored = [tagged(fit_learner(split, name, learner, complete_only=True)[1], name) for name, learner in LEARNERS.items()]
+    return evaluate_scores(spark, tables_dir, functools.reduce(DataFrame.unionByName, scored), store, list(LEARNERS), k)
 
 
 def run_compare_models_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,11 +227,11 @@ def run_hindsight_gap_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     store = TableStore.for_run(spark, "hindsight_gap_by_month")
     honest = LearningSplit(spark, tables_dir, store)
     leaky = LearningSplit(spark, tables_dir, store, allow_label_feature=True, name="feature_matrix_leaky")
-    _, honest_scores = decision_tree_scores(honest, "tree")
-    _, leaky_scores = decision_tree_scores(leaky, "tree_leaky")
+    _, honest_scores = fit_learner(honest, "tree", LEARNERS["tree"])
+    _, leaky_scores = fit_learner(leaky, "tree_leaky", LEARNERS["tree"])
     scores = tagged(honest_scores, "tree").unionByName(tagged(leaky_scores, "tree_leaky"))
     held = store.write(holdings(scores), "holdings", partition_by=("model", "yr", "mo")).select(
-        "model", F.col("yr").cast("int"), F.col("mo").cast("int"), "ret"
+        "model", "yr", "mo", "ret"
     )
     return store.write(hindsight_gap(portfolio_returns(held)), "hindsight_gap")
 
@@ -285,27 +239,13 @@ def run_hindsight_gap_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 def run_split_gain_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per learner and feature, the feature's share of the squared-error reduction of all splits.
 
-    The tree and forest use MLlib's importances (gain weighted by node size,
-    averaged over trees for the forest); extra-trees average each tree's gain
-    shares; boosting sums split gains over all its trees.  Shares sum to one
-    per learner that split at all.
+    The trees of a forest count equally; boosting adds up the gains of all its
+    trees.  Shares sum to one per learner that split at all.
     """
-    import numpy as np
-
     store = TableStore.for_run(spark, "split_gain_by_feature")
     split = LearningSplit(spark, tables_dir, store)
-    names = feature_columns(False)
-    tree, _ = decision_tree_scores(split, "tree")
-    forest, _ = random_forest_scores(split, "forest")
-    extra, _ = extra_trees_scores(split, "extra")
-    boost, _ = hist_boosting_scores(split, "boost")
-    gains = hist_boosting.feature_gains(boost)
-    shares = {
-        "tree": np.asarray(tree.featureImportances.toArray()),
-        "forest": np.asarray(forest.featureImportances.toArray()),
-        "extra": extra_trees.feature_importances(extra),
-        "boost": gains / gains.sum() if gains.sum() > 0 else gains,
-    }
-    rows = [(m, n, float(v)) for m, arr in shares.items() for n, v in zip(names, arr)]
-    table = spark.createDataFrame(rows, "model string, feature string, importance double")
-    return store.write(table, "split_gain_by_feature")
+    rows = []
+    for name, learner in LEARNERS.items():
+        model, _ = fit_learner(split, name, learner)
+        rows += [(name, f, float(v)) for f, v in zip(model.features, model.split_gain(each_tree=name != "boost"), strict=True)]
+    return store.write(spark.createDataFrame(rows, "model string, feature string, importance double"), "split_gain_by_feature")

@@ -14,6 +14,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelfolio.session import work_root
 
@@ -24,7 +25,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[str] = set()
+        self._written: dict[str, StructType] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "TableStore":
@@ -51,11 +52,15 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        self._written.add(name)
+        self._written[name] = df.schema
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Table ``name``; one that this store wrote keeps its columns and types, even without any rows."""
+        schema = self._written.get(name)
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*(f"`{c}`" for c in schema.names))
 
     def subfolder(self, name: str) -> str:
         """A path inside the store for non-table artefacts such as models."""

@@ -1,13 +1,17 @@
 """Learners against brute-force single-machine versions, and invariants on real tables."""
 
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelfolio.learners import extra_trees, hist_boosting
-from panelfolio.learners.binning import MAX_BINS, bin_matrix, feature_edges
+from panelfolio.learners.binning import MAX_BINS, feature_edges
+from panelfolio.learners.boosting import Boosting, fit_boosting, stalled
+from panelfolio.learners.catalog import LEARNERS, Learner
+from panelfolio.learners.growing import Recipe, child_paths, fit_trees, prepare, scramble, uniform
+from panelfolio.learners.model import load_model
 from panelfolio.operators.features import feature_columns
 from panelfolio.plans import backtest as B
 from panelfolio.store import TableStore
@@ -20,117 +24,166 @@ def _frame(spark, n=900, p=3, seed=0, with_missing=False):
     if with_missing:
         x[rng.random((n, p)) < 0.05] = np.nan
     rows = [(f"{i:08d}", None, [None if np.isnan(v) else float(v) for v in x[i]], float(y[i])) for i in range(n)]
-    df = spark.createDataFrame(rows, "gvkey string, datadate date, features array<double>, label double")
+    df = spark.createDataFrame(rows, "gvkey string, datadate date, features array<double>, label double").repartition(3)
     return df, x, y
 
 
-def _brute_extra_tree(x, y, w, tree, seed, min_leaf):
-    """Single-machine extra tree with the same draws, nodes numbered level by level."""
-    pred = np.zeros(len(x))
-    level = [(0, np.arange(len(x)))]
-    next_id = 1
-    while level:
-        following = []
-        for node_id, idx in sorted(level, key=lambda item: item[0]):
-            sel = idx[w[idx] > 0]
-            ww, yy = w[sel], y[sel]
-            W, WY = ww.sum(), (ww * yy).sum()
-            value = WY / W
-            lo, hi = x[sel].min(axis=0), x[sel].max(axis=0)
-            mean_sq = (ww * yy * yy).sum() / W
-            best = None
-            if W >= 2 * min_leaf and mean_sq - value ** 2 > 1e-12 * max(1.0, mean_sq) and (hi > lo).any():
-                u = extra_trees.uniform(np.uint64(seed), np.int64(tree), np.int64(node_id), np.arange(x.shape[1]))
-                thr = lo + u * (hi - lo)
-                thr = np.where(thr >= hi, lo, thr)
-                for f in range(x.shape[1]):
-                    if hi[f] <= lo[f]:
-                        continue
-                    left = x[sel, f] <= thr[f]
-                    wl, wr = ww[left].sum(), ww[~left].sum()
-                    if wl < min_leaf or wr < min_leaf:
-                        continue
-                    sc = (ww[left] * yy[left]).sum() ** 2 / wl + (ww[~left] * yy[~left]).sum() ** 2 / wr
-                    if best is None or sc > best[0]:
-                        best = (sc, f, thr[f])
-            if best is None:
-                pred[idx] = value
-                continue
-            _, f, t = best
-            go = x[idx, f] <= t
-            following += [(next_id, idx[go]), (next_id + 1, idx[~go])]
-            next_id += 2
-        level = following
-    return pred
-
-
-def test_extra_trees_match_brute_force_and_ignore_partitioning(spark):
+KINDS = {
+    "tree": Recipe(min_leaf=20),
+    "forest": Recipe(trees=4, min_leaf=20, fraction=0.5),
+    "extra": Recipe(trees=4, min_leaf=20, fraction=0.5, random_thresholds=True),
+}
+
+
+def _plain_tree(x, y, w, path, candidates, min_leaf):
+    """Scores of a tree grown one node after the other, trying all that ``candidates`` proposes."""
+    score, waiting = np.zeros(len(x)), [(path, np.arange(len(x)))]
+    while waiting:
+        path, rows = waiting.pop()
+        drawn = rows[w[rows] > 0]
+        ww, wy = w[drawn], w[drawn] * y[drawn]
+        score[rows] = wy.sum() / ww.sum()
+        best = (1e-9, None, None)
+        for f, threshold in candidates(x[drawn], path):
+            left = x[drawn, f] <= threshold
+            if min(ww[left].sum(), ww[~left].sum()) >= min_leaf:
+                gain = wy[left].sum() ** 2 / ww[left].sum() + wy[~left].sum() ** 2 / ww[~left].sum() - wy.sum() ** 2 / ww.sum()
+                best = max(best, (gain + 1e-9, f, threshold), key=lambda b: b[0])
+        if best[1] is not None:
+            left = x[rows, best[1]] <= best[2]
+            below = child_paths(np.array([path], np.uint64))
+            waiting += [(below[0], rows[left]), (below[1], rows[~left])]
+    return score
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_trees_match_plain_growth_wherever_nodes_are_split(spark, kind):
     df, x, y = _frame(spark)
-    df = df.withColumn("datadate", F.lit(None).cast("date"))
-    model_a = extra_trees.fit(df.repartition(2), ["a", "b", "c"], trees=4, min_leaf=40, seed=11)
-    model_b = extra_trees.fit(df.repartition(5), ["a", "b", "c"], trees=4, min_leaf=40, seed=11)
-    keyed = df.select(F.xxhash64("gvkey", "datadate").alias("h"), "gvkey").toPandas().set_index("gvkey")["h"]
-    h = keyed.loc[[f"{i:08d}" for i in range(len(x))]].to_numpy()
-    weights = extra_trees.poisson_weights(h, np.arange(4), 11, 0.5)
-    brute = np.mean([_brute_extra_tree(x, y, weights[:, t], t, 11, 40) for t in range(4)], axis=0)
-    for model in (model_a, model_b):
-        got = np.mean([extra_trees.tree_predict(x, t) for t in model.trees], axis=0)
-        np.testing.assert_allclose(got, brute, rtol=0, atol=1e-12)
-    for tree in model_a.trees:
-        leaves = tree["feature"] < 0
-        assert (tree["weight"][leaves] >= 40).all()
-        assert (tree["gain"][~leaves] >= -1e-9).all()
-    shares = extra_trees.feature_importances(model_a)
-    assert shares.sum() == pytest.approx(1.0) and (shares >= 0).all()
-
-
-def test_poisson_weights_have_the_requested_mean():
-    h = np.arange(200_000, dtype=np.int64) * 7919
-    w = extra_trees.poisson_weights(h, np.arange(3), 5, 0.5)
+    recipe, names = KINDS[kind], ["a", "b", "c"]
+    rows = df.select(F.xxhash64("gvkey", "datadate").alias("h"), "features", "label")
+    grower, _ = prepare(rows, recipe, 3)
+    hashes = {tuple(r.features): r.h for r in rows.collect()}
+    h = np.array([hashes[tuple(row)] for row in x])
+
+    def candidates(values, path):
+        if recipe.random_thresholds:
+            low, high = values.min(axis=0), values.max(axis=0)
+            return [(f, low[f] + uniform(path, f) * (high[f] - low[f])) for f in range(3)]
+        return [(f, e) for f in range(3) for e in grower.edges[f]]
+
+    expected = np.mean([_plain_tree(x, y, grower.weights(h, t), scramble(recipe.seed, t), candidates, 20)
+                        for t in range(recipe.trees)], axis=0)
+    for parts, rows_in_task in ((2, 10_000), (5, 100), (70, 100)):
+        model = fit_trees(df.repartition(parts), names, replace(recipe, rows_in_task=rows_in_task))
+        np.testing.assert_allclose(model.score(x), expected, rtol=0, atol=1e-9)
+        leaves = model.nodes[model.nodes["feature"] < 0]
+        assert leaves["n_rows"].min() >= 20 and len(leaves) > 10
+        assert model.split_gain(each_tree=True).sum() == pytest.approx(1.0)
+
+
+def test_scores_are_equal_to_the_last_bit_for_any_partitioning(spark):
+    df, x, _ = _frame(spark, n=2000, p=4, seed=2)
+    for recipe in KINDS.values():
+        first, *others = [fit_trees(df.repartition(parts), list("abcd"), replace(recipe, rows_in_task=size)).score(x)
+                          for parts, size in ((2, 10_000), (5, 300), (70, 10_000))]
+        assert all((first == other).all() for other in others)
+
+
+@pytest.mark.parametrize("rows_in_task", [1000, 10])
+def test_trees_grow_past_any_depth(spark, rows_in_task):
+    rows = [(str(i), None, [float(i)], 2.45**i) for i in range(45)]
+    df = spark.createDataFrame(rows, "gvkey string, datadate date, features array<double>, label double")
+    model = fit_trees(df, ["a"], Recipe(min_leaf=1, rows_in_task=rows_in_task))
+    depth = np.zeros(len(model.nodes), int)
+    for i in sorted(range(len(depth)), key=lambda i: -model.nodes["n_rows"][i]):
+        if model.nodes["feature"][i] >= 0:
+            depth[[model.nodes["left"][i], model.nodes["right"][i]]] = depth[i] + 1
+    assert depth.max() > 30
+    np.testing.assert_allclose(model.score(np.arange(45.0)[:, None]), [r[3] for r in rows], rtol=0, atol=1e-9 * rows[-1][3])
+
+
+def test_samples_hold_the_requested_share(spark):
+    grower, _ = prepare(_frame(spark)[0].withColumn("h", F.lit(1)), Recipe(trees=3, fraction=0.5), 3)
+    w = np.stack([grower.weights(np.arange(200_000) * 7919, t) for t in range(3)])
     assert abs(w.mean() - 0.5) < 0.01 and abs((w == 0).mean() - np.exp(-0.5)) < 0.01
+    assert abs(np.corrcoef(w)[0, 1]) < 0.01
 
 
 def test_boosting_stump_matches_brute_force(spark):
     df, x, y = _frame(spark, with_missing=True)
-    model = hist_boosting.fit(df, ["a", "b", "c"], max_iter=1, max_leaves=2, min_leaf=50, early_stopping=False)
-    assert model.n_iter == 1
-    bins = bin_matrix(x, model.edges)
-    g = model.baseline - y
-    best = None
-    for f in range(3):
-        for t in range(MAX_BINS):
-            for miss_left in (False, True):
-                left = np.where(bins[:, f] == MAX_BINS, miss_left, bins[:, f] <= t)
-                nl, nr = left.sum(), (~left).sum()
-                if nl < 50 or nr < 50:
-                    continue
-                gain = g[left].sum() ** 2 / nl + g[~left].sum() ** 2 / nr
-                if best is None or gain > best[0] + 1e-12:
-                    best = (gain, left)
+    model, _ = fit_boosting(df, ["a", "b", "c"], Boosting(max_iter=1, max_leaves=2, min_leaf=50, early_stopping=False))
+    edges = feature_edges(df, ["a", "b", "c"])
+    best = (0, None)
+    for f, name in enumerate("abc"):
+        for threshold in [*edges[name], np.inf]:
+            for missing_left in (False, True):
+                left = np.where(np.isnan(x[:, f]), missing_left, x[:, f] <= threshold)
+                if min(left.sum(), (~left).sum()) >= 50:
+                    g = y - y.mean()
+                    best = max(best, (g[left].sum() ** 2 / left.sum() + g[~left].sum() ** 2 / (~left).sum(), left), key=lambda b: b[0])
     left = best[1]
-    expect = np.where(left, model.baseline + 0.1 * (y[left].mean() - model.baseline),
-                      model.baseline + 0.1 * (y[~left].mean() - model.baseline))
-    got = model.baseline + 0.1 * hist_boosting.tree_values(bins, model.trees[0])
-    np.testing.assert_allclose(got, expect, atol=1e-12)
-    assert model.baseline == pytest.approx(y.mean())
+    expected = y.mean() + 0.1 * np.where(left, (y - y.mean())[left].mean(), (y - y.mean())[~left].mean())
+    np.testing.assert_allclose(model.score(x), expected, atol=1e-8)
+    assert len(np.unique(model.score(x))) == 2
+
+
+@pytest.mark.parametrize("rows_in_task", [10_000, 200])
+def test_boosted_trees_make_the_best_splits_first(spark, rows_in_task):
+    """Every split made gains at least as much as any that could have been made instead."""
+    df, x, _ = _frame(spark, n=1500, seed=9, with_missing=True)
+    names, settings = ["a", "b", "c"], Boosting(max_iter=1, min_leaf=40, early_stopping=False, rows_in_task=rows_in_task)
+    full = fit_boosting(df, names, replace(settings, max_leaves=1000))[0].nodes
+    cut = fit_boosting(df, names, replace(settings, max_leaves=9))[0]
+    assert len(np.unique(cut.score(x))) == 9
+    taken, open_ = set(), {0}
+    while len(taken) < 8:
+        best = max((i for i in open_ if full["feature"][i] >= 0), key=lambda i: full["gain"][i])
+        taken.add(best)
+        open_ = open_ - {best} | {full["left"][best], full["right"][best]}
+    assert sorted(full["gain"][list(taken)]) == pytest.approx(sorted(cut.nodes["gain"][cut.nodes["feature"] >= 0]))
 
 
 def test_boosting_curve_follows_the_stopping_rule(spark):
     df, _, _ = _frame(spark, n=3000, seed=4)
-    model = hist_boosting.fit(df.withColumn("datadate", F.lit(None).cast("date")), ["a", "b", "c"],
-                              max_iter=60, min_leaf=60)
-    its = [c[0] for c in model.curve]
-    assert its == list(range(len(its))) and its[-1] == model.n_iter
-    hold = [c[2] for c in model.curve]
-    train = [c[1] for c in model.curve]
-
-    def stalled(j):
-        return j >= 10 and not any(h < hold[j - 10] - 1e-7 for h in hold[j - 9: j + 1])
-
-    m = its[-1]
-    assert not any(stalled(j) for j in range(m))
-    assert m == 60 or stalled(m)
+    model, curve = fit_boosting(df, ["a", "b", "c"], Boosting(max_iter=60, min_leaf=60))
+    its, train, hold = zip(*curve)
+    assert its == tuple(range(len(its))) and its[-1] == model.nodes["tree"].nunique()
+    stops = [j for j in its if j >= 10 and not any(h < hold[j - 10] - 1e-7 for h in hold[j - 9 : j + 1])]
+    assert stops == [its[-1]] or (not stops and its[-1] == 60)
     assert all(b <= a + 1e-15 for a, b in zip(train, train[1:]))
+    assert not stalled([3.0, 2.0, 2.5], 2, 0.1) and stalled([3.0, 2.95, 3.5], 2, 0.1)
+
+
+def test_a_saved_model_scores_the_same_in_another_session(spark):
+    df, x, _ = _frame(spark, with_missing=True)
+    complete = df.where(F.forall("features", lambda v: v.isNotNull()))
+    for name, learner in {"boost": Learner(Boosting(max_iter=3, min_leaf=20)), "extra": Learner(KINDS["extra"])}.items():
+        rows = df if learner.takes_missing else complete
+        model, store = learner.fit(rows, ["a", "b", "c"]), TableStore.for_run(spark, "test_saved")
+        model.save(store, name)
+        later = spark.newSession()
+        loaded = load_model(later, store.path(name))
+        assert loaded.features == ["a", "b", "c"]
+        assert (loaded.score(x) == model.score(x)).all()
+        some = later.createDataFrame(rows.limit(7).toPandas(), df.schema)
+        alone = {r.gvkey: r.score for r in loaded.predict(some).collect()}
+        together = {r.gvkey: r.score for r in model.predict(rows).collect()}
+        assert len(alone) == 7 and all(together[k] == v for k, v in alone.items())
+
+
+def test_missing_values_and_empty_tables_are_refused(spark):
+    df, _, _ = _frame(spark, n=400, with_missing=True)
+    for recipe in KINDS.values():
+        with pytest.raises(ValueError, match="complete rows"):
+            fit_trees(df, ["a", "b", "c"], recipe)
+        with pytest.raises(ValueError, match="no rows"):
+            fit_trees(df.limit(0), ["a", "b", "c"], recipe)
+
+
+def test_learners_keep_their_kind_with_other_leaf_sizes():
+    for learner in LEARNERS.values():
+        other = learner.with_min_leaf(300)
+        assert other.settings.min_leaf == 300 and replace(other.settings, min_leaf=learner.settings.min_leaf) == learner.settings
 
 
 def test_quantile_edges_follow_the_rank_rule(spark, data_root):
@@ -166,70 +219,3 @@ def test_tree_leaves_and_scores_on_tables(spark, data_root):
     assert sum(r.n_test for r in leaves) == n_scores
     means = {round(r.mean_label, 9) for r in leaves}
     assert {round(r.score, 9) for r in scores.select("score").distinct().collect()} <= means
-
-
-def _sequential_tree_values(bins, g, max_leaves, min_leaf):
-    """Best-first growth one split at a time on the driver, the order the learner must reproduce."""
-    import heapq
-
-    def hist(idx):
-        hg = np.zeros((bins.shape[1], MAX_BINS + 1))
-        hn = np.zeros((bins.shape[1], MAX_BINS + 1), dtype=np.int64)
-        for f in range(bins.shape[1]):
-            np.add.at(hg[f], bins[idx, f], g[idx])
-            np.add.at(hn[f], bins[idx, f], 1)
-        return hg, hn
-
-    grower = hist_boosting._Grower(None, bins.shape[1], max_leaves, min_leaf, hist(np.arange(len(g))),
-                                   len(g), float(g.sum()))
-    members = {0: np.arange(len(g))}
-    best = {0: grower.best[0]}
-    heap = [(-best[0][0], 0)] if best[0] else []
-    leaves, next_id = 1, 1
-    while heap and leaves < max_leaves:
-        _, nd = heapq.heappop(heap)
-        _, f, t, ml, _, _ = best[nd]
-        idx = members.pop(nd)
-        b = bins[idx, f]
-        go_left = np.where(b == MAX_BINS, ml, b <= t)
-        for child in (idx[go_left], idx[~go_left]):
-            members[next_id] = child
-            hg, hn = hist(child)
-            best[next_id] = grower._best_split(hg, hn, float(g[child].sum()), len(child))
-            if best[next_id]:
-                heapq.heappush(heap, (-best[next_id][0], next_id))
-            next_id += 1
-        leaves += 1
-    out = np.zeros(len(g))
-    for idx in members.values():
-        out[idx] = -g[idx].mean()
-    return out
-
-
-def test_batched_best_first_growth_matches_sequential_growth(spark):
-    df, x, y = _frame(spark, n=1500, p=3, seed=9, with_missing=True)
-    model = hist_boosting.fit(df, ["a", "b", "c"], max_iter=1, max_leaves=9, min_leaf=40, early_stopping=False)
-    bins = bin_matrix(x, model.edges)
-    g = model.baseline - y
-    expect = _sequential_tree_values(bins, g, 9, 40)
-    got = hist_boosting.tree_values(bins, model.trees[0])
-    np.testing.assert_allclose(got, expect, atol=1e-12)
-    assert len(np.unique(got)) == 9
-    tree = model.trees[0]
-    assert (tree.gain[tree.feature >= 0] > 0).all()
-    assert hist_boosting.feature_gains(model).sum() == pytest.approx(tree.gain.sum())
-
-
-def test_missing_features_are_refused_by_trees_and_learned_by_boosting(spark):
-    from panelfolio.learners import mllib_trees
-
-    df, _, _ = _frame(spark, n=400, with_missing=True)
-    with pytest.raises(Exception, match="complete rows"):
-        mllib_trees.fit_decision_tree(df, min_leaf=20)
-    with pytest.raises(Exception, match="complete rows"):
-        mllib_trees.fit_random_forest(df, trees=2, min_leaf=20)
-    with pytest.raises(Exception, match="complete rows"):
-        extra_trees.fit(df.withColumn("datadate", F.lit(None).cast("date")), ["a", "b", "c"], trees=2, min_leaf=20)
-    model = hist_boosting.fit(df, ["a", "b", "c"], max_iter=3, min_leaf=20, early_stopping=False)
-    scored = hist_boosting.predict(model, df).collect()
-    assert len(scored) == 400 and all(np.isfinite(r.score) for r in scored)
