@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from panelfolio.plans import diagnostics as D
+from panelfolio.plans import diagnostics_sql as DQ
 from panelfolio.plans import scored as S
 from panelfolio.plans import scored_sql as SQ
 from panelfolio.plans import universe as U
@@ -40,6 +42,11 @@ CASES = [
     ("holdings_size_summary", S.run_holdings_size_summary, SQ.HOLDINGS_SIZE_SUMMARY_SQL),
     ("holdings_turnover", S.run_holdings_turnover, SQ.HOLDINGS_TURNOVER_SQL),
     ("industry_exposure", S.run_industry_exposure, SQ.INDUSTRY_EXPOSURE_SQL),
+    ("forecast_accuracy", D.run_forecast_accuracy, DQ.FORECAST_ACCURACY_SQL),
+    ("feature_return_correlation", D.run_feature_return_correlation, DQ.FEATURE_RETURN_CORRELATION_SQL),
+    ("feature_drift", D.run_feature_drift, DQ.FEATURE_DRIFT_SQL),
+    ("portfolio_growth", D.run_portfolio_growth, DQ.PORTFOLIO_GROWTH_SQL),
+    ("stale_lagged_returns", D.run_stale_lagged_returns, DQ.STALE_LAGGED_RETURNS_SQL),
 ]
 
 
