@@ -162,21 +162,18 @@ def run_index_duplicate_months(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def write_prepared(store: TableStore, prepared: DataFrame, name: str = "prepared_panel") -> DataFrame:
-    """Write prepared rows partitioned by yr and mo.
+    """Write prepared rows partitioned by yr and mo; a rerun replaces only the months it writes.
 
-    Dynamic partition overwrite makes a rerun into the same store replace only
-    the months it writes.  Range partitioning by (yr, mo, gvkey) gives each
-    task a run of consecutive months, so few files are written per month, and
-    a month too large for one task is still split by company.
+    Range partitioning by (yr, mo, gvkey) gives each task a run of consecutive
+    months, so few files are written per month, and a month too large for one
+    task is still split by company.
     """
-    spread = prepared.repartitionByRange(store.spark.sparkContext.defaultParallelism, "yr", "mo", "gvkey")
-    return store.write(spread, name, partition_by=("yr", "mo"), replace_partitions=True)
+    return store.write_parts(prepared.repartitionByRange("yr", "mo", "gvkey"), name, ("yr", "mo"))
 
 
 def run_prepare_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "prepare_panel")
-    written = write_prepared(store, prepared_rows(current_panel(read_panel(spark, tables_dir))))
-    return written.select(*C.PANEL_COLUMNS, F.col("yr").cast("int"), F.col("mo").cast("int"))
+    return write_prepared(store, prepared_rows(current_panel(read_panel(spark, tables_dir)))).select(*C.PANEL_COLUMNS, "yr", "mo")
 
 
 def run_split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:

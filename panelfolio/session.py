@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import zipfile
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.panelfolio.outputDir"
@@ -78,6 +80,7 @@ def work_root(spark: SparkSession) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -88,8 +91,13 @@ def ship_package(spark: SparkSession) -> None:
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
-        return
+    with _SHIPPING:  # jobs may start side by side
+        if app not in _SHIPPED:
+            _ship(sc)
+            _SHIPPED.add(app)
+
+
+def _ship(sc: SparkContext) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="panelfolio-pkg-"), "panelfolio.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -99,4 +107,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
-    _SHIPPED.add(app)

@@ -10,11 +10,14 @@ from files on shared storage instead of recomputing its inputs.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelfolio.session import work_root
 
@@ -37,24 +40,36 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] | list[str] = (),
-              replace_partitions: bool = False) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the table read back.
-
-        With ``replace_partitions`` a second write of the same table replaces
-        only the partitions it holds.
-        """
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+        """Write ``df`` as table ``name`` and return the table read back."""
         target = self.path(name)
         mode = "overwrite" if name in self._written else "errorifexists"
         writer = df.write.mode(mode)
-        if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         self._written[name] = df.schema
         return self.read(name)
 
+    def write_parts(self, df: DataFrame, name: str, partition_by: tuple[str, ...]) -> DataFrame:
+        """Write ``df`` into the partitioned table ``name``, replacing only the partitions that it holds.
+
+        The table may come from an earlier run.  Each run writes below a folder of
+        its own and readers take every partition from the latest run that wrote
+        it, so nothing is deleted and a failed run leaves the table as it was.
+        """
+        run = f"{time.time_ns():020d}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.path(name)}/run={run}")
+        return self.read_parts(name, df.schema, partition_by)
+
+    def read_parts(self, name: str, schema: StructType, partition_by: tuple[str, ...]) -> DataFrame:
+        """The latest partitions of a table written by :meth:`write_parts`."""
+        table = self.spark.read.schema(StructType([*schema.fields, StructField("run", StringType())])).parquet(self.path(name))
+        latest = table.groupBy(*partition_by).agg(F.max("run").alias("run"))
+        # A null partition value must meet itself.
+        same = functools.reduce(lambda a, b: a & b, (table[c].eqNullSafe(latest[c]) for c in [*partition_by, "run"]))
+        return table.join(latest, same, "left_semi").select(*(f"`{c}`" for c in schema.names))
+
     def read(self, name: str) -> DataFrame:
         """Table ``name``; one that this store wrote keeps its columns and types, even without any rows."""
         schema = self._written.get(name)

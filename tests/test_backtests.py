@@ -113,3 +113,20 @@ def test_saved_models_score_later_runs(spark, tables):
         own = [r for r in picks if r.model == name]
         assert {(r.gvkey, r.datadate): r.score for r in own} == first
         assert all(r.held == (r.score_rank <= 10) for r in own) and any(r.held for r in own)
+
+
+def test_leaf_sizes_are_chosen_on_the_last_training_years(spark, tables):
+    store, some = TableStore.for_run(spark, "test_tuned"), {name: SMALL[name] for name in ("tree", "boost")}
+    got = refits.tuned_models(spark, tables, store, some, leaf_sizes=(20, 400), k=10).collect()
+    train = [r for r in store.read("feature_matrix").where("sample = 'train' AND complete").select("yr", "label").collect()]
+    mean = sum(r.label for r in train if r.yr < 2014) / sum(r.yr < 2014 for r in train)
+    late = [r.label for r in train if r.yr >= 2014]
+    for r in got:
+        errors = {}
+        for size in (20, 400):
+            scores = store.read(f"validation/{r.model}_{size}").collect()
+            assert len(scores) == len(late) == r.n_valid and {s.yr for s in scores} == {2014, 2015}
+            errors[size] = sum((s.ret - s.score) ** 2 for s in scores) / len(scores)
+        assert r.min_leaf == min(errors, key=errors.get) and r.valid_mse == pytest.approx(errors[r.min_leaf])
+        assert r.n_fit == len(train) - len(late) and r.baseline_mse == pytest.approx(sum((v - mean) ** 2 for v in late) / len(late))
+    check_comparison(spark, tables, store, {name: store.read(f"scores_{name}").collect() for name in some}, got, 10)

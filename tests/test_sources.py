@@ -158,3 +158,11 @@ def test_row_ranges_over_a_folder_of_files(spark):
     out = read_stata_ranges(spark, folder, SCHEMA, rows_per_partition=5)
     assert out.rdd.getNumPartitions() == 5 + 2
     assert sorted([tuple(r) for r in out.collect()], key=repr) == _expected(pd.concat([a, b]))
+
+
+@pytest.mark.parametrize("changed", [{"ret": np.arange(5, dtype="int32")}, {"sic_2": np.arange(5) + 0.5}], ids=["whole returns", "fractional codes"])
+def test_stata_file_with_other_number_types_fails(spark, changed):
+    folder = tempfile.mkdtemp(prefix="stata-types-")
+    _write(_frame(5).assign(**changed), os.path.join(folder, "bad.dta"))
+    with pytest.raises(Exception, match="has Stata type"):
+        read_stata_files(spark, folder, SCHEMA).collect()
