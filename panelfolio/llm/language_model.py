@@ -13,6 +13,7 @@ questions are dealt out by hash, and the answers return to the block.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -29,7 +30,9 @@ from panelfolio.store import TableStore
 
 #: What a document is for: its counts, finding the mixing weights (and counts later), or none of these.
 COUNTED, HELD_BACK, UNSEEN = 0, 1, 2
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
+# Keys, of words and of pairs, whose counts one task adds up at a time.
+KEYS_AT_ONCE = 500_000
 END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 32
 GRID = 20.0
@@ -40,6 +43,16 @@ def pack(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).tobytes()
 
 
+def pack_totals(totals: np.ndarray) -> bytes:
+    """Totals in as few bytes as they need, which the first byte tells."""
+    size = 4 if totals.max(initial=0) < 2**32 else 8
+    return bytes([size]) + pack(totals.astype(f"u{size}"))
+
+
+def unpack_totals(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1)
+
+
 def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents of one purpose: ids, ends of texts, distinct word hashes, and words as numbers into these.
 
@@ -106,7 +119,7 @@ def answer(asked: pd.DataFrame) -> pd.DataFrame:
     _, which = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
     held = np.repeat(asked["role"].to_numpy() == HELD_BACK, lengths)
     rest, everything = np.bincount(which, np.where(held, 0, counts)), np.bincount(which, counts)
-    split = lambda totals: [pack(x) for x in np.split(totals[which].astype(np.uint32), np.cumsum(lengths)[:-1])]
+    split = lambda totals: [pack_totals(x) for x in np.split(totals[which], np.cumsum(lengths)[:-1])]
     out = asked[["part", "size", "block", "role"]].assign(counts=split(everything), rest=split(rest), words=0, rest_words=0, distinct=0)
     out.loc[out["role"] != HELD_BACK, "rest"] = None
     summary = {"part": asked["part"].iloc[0], "size": asked["size"].iloc[0], "block": -1, "role": -1, "counts": None, "rest": None,
@@ -117,8 +130,8 @@ def answer(asked: pd.DataFrame) -> pd.DataFrame:
 def counted(block: pd.Series, answers: pd.DataFrame, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word of a block: the counts of the word before, of the word, and of the two together."""
     number, hashes, pairs = keys_of(block["vocabulary"], block["words"])
-    told = {size: np.frombuffer(b"".join(x.sort_values("part")[column]), np.uint32) for size, x in answers.groupby("size")}
-    single = np.empty(len(hashes), np.uint32)
+    told = {size: np.concatenate([unpack_totals(t) for t in x.sort_values("part")[column]]) for size, x in answers.groupby("size")}
+    single = np.empty(len(hashes), np.uint64)
     single[np.argsort(hashes)] = told[1]
     own = single[number]
     return np.concatenate([single[:1], own[:-1]]), own, told[2][np.unique(pairs, return_inverse=True)[1]]
@@ -160,9 +173,10 @@ def score_documents(docs: DataFrame, unseen: Column, held_back: Column) -> DataF
     spark = docs.sparkSession
     ship_package(spark)
     store = TableStore.for_run(spark, "language_model")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     role = F.when(unseen, UNSEEN).when(held_back, HELD_BACK).otherwise(COUNTED)
     blocks = settle(store, docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), whole_text().alias("text"), role.alias("role")).mapInArrow(encode, BLOCKS), "blocks")
+    n_keys = blocks.agg(F.sum(F.octet_length("vocabulary") / 8 + F.octet_length("words") / 4)).first()[0] or 0
+    parts = math.ceil(n_keys / KEYS_AT_ONCE) or 1
     asked = blocks.mapInArrow(lambda b: questions(b, parts), "part int, size int, block long, role int, keys binary, counts binary")
     answers = settle(store, asked.groupBy("part", "size").applyInPandas(
         answer, "part int, size int, block long, role int, counts binary, rest binary, words long, rest_words long, distinct long"), "answers")
