@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -97,3 +97,25 @@ def reduce_versions(df: DataFrame, keys, ts: str, columns=None, persist: bool =
         null_keys.append(df.where(cond).select(*keys, ts, F.lit(f"null_{k}").alias("reason")))
     quarantine = reduce(DataFrame.unionByName, null_keys, left_out)
     return Versions(current=current, key_status=key_status, quarantine=quarantine, distinct_rows=distinct_rows)
+
+
+def version_history(deliveries: DataFrame, keys, loaded_at: str, columns) -> DataFrame:
+    """Every delivered version of each key, valid from ``loaded_at`` until just before ``valid_to``.
+
+    ``valid_to`` is the key's next delivery, null for its last.  A delivery whose
+    rows for a key differ says nothing certain, so it ends the version before but
+    has no row itself.  Rows with a null key are left out; repeated ones count once.
+    """
+    keys = list(keys)
+    rest = F.struct(*[F.col(c) for c in columns if c not in (*keys, loaded_at)])
+    known = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys))
+    versions = deliveries.where(known).groupBy(*keys, loaded_at).agg(F.min(rest).alias("version"), F.max(rest).alias("other"))
+    valid_to = F.lead(loaded_at).over(Window.partitionBy(*keys).orderBy(loaded_at))
+    return versions.withColumn("valid_to", valid_to).where("version <=> other").select(
+        *[F.col(c) if c in (*keys, loaded_at) else F.col(f"version.{c}") for c in columns], "valid_to")
+
+
+def as_known_at(history: DataFrame, moment, loaded_at: str = "loaded_at") -> DataFrame:
+    """The rows of a :func:`version_history` that were valid at ``moment``."""
+    at = F.lit(moment).cast("timestamp")
+    return history.where((F.col(loaded_at) <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop("valid_to")

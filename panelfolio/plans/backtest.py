@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import functools
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,6 +175,20 @@ def run_leaky_tree_parity_backtest(spark: SparkSession, tables_dir: str) -> Data
     return single_model_backtest(spark, tables_dir, "tree", "leaky_tree_parity_backtest", "tree_leaky", allow_label_feature=True)
 
 
+def run_linear_baseline_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same backtest with a plain linear model, to show what trees add to a straight line."""
+    store = TableStore.for_run(spark, "linear_baseline_backtest")
+    split = LearningSplit(spark, tables_dir, store)
+    with_vector = lambda rows: rows.withColumn("inputs", array_to_vector("features"))
+    learner = LinearRegression(featuresCol="inputs", labelCol="label", predictionCol="score", solver="normal", regParam=0.0)
+    model = learner.fit(with_vector(split.train_complete()))
+    weights = [("constant", float(model.intercept)), *zip(feature_columns(), map(float, model.coefficients), strict=True)]
+    store.write(spark.createDataFrame(weights, "term string, coefficient double"), "model_linear")
+    scored = model.transform(with_vector(split.test_rows(LEARNERS["tree"])))
+    scores = store.write(scored.select("gvkey", "datadate", "yr", "mo", "score", F.col("label").alias("ret")), "scores_linear")
+    return evaluate_scores(spark, tables_dir, tagged(scores, "linear"), store, ["linear"])
+
+
 def run_boosting_validation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and held-out loss after each boosting iteration of the fit."""
     store = TableStore.for_run(spark, "boosting_validation_curve")

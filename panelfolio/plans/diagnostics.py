@@ -10,7 +10,9 @@ from panelfolio.functions.columns import nan_to_null
 from panelfolio.operators.correlation import distribution_distance, rank_correlation
 from panelfolio.operators.panel import split_by_year
 from panelfolio.operators.portfolio import index_returns
-from panelfolio.operators.stats import market_regression
+from panelfolio.operators.ranking import average_rank
+from panelfolio.operators.stats import market_regression, mean_significance
+from panelfolio.operators.versions import version_history
 from panelfolio.plans.scored import OutsideScores
 from panelfolio.plans.universe import current_panel, prepared_rows
 from panelfolio.sources.tables import read_panel
@@ -90,6 +92,42 @@ def stale_lagged_returns(current: DataFrame) -> DataFrame:
     return seen.where((F.col("n_now") == 1) & (F.col("n_before") == 1) & differs).drop("n_now", "n_before")
 
 
+def decile_returns(scored: DataFrame) -> DataFrame:
+    """Per model: mean monthly returns of ten groups by prediction, 1 being the best, and of the first less the last.
+
+    Tied predictions stay together, so a small month can leave groups empty.
+    """
+    month = ["model", *MONTH]
+    usable = scored.where(F.col("score").isNotNull()).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*month)))
+    decile = F.ceil(10 * F.col("score_rank") / F.col("n")).cast("int")
+    monthly = average_rank(usable).groupBy(*month, decile.alias("decile")).agg(F.avg("ret").alias("ret")).where("ret IS NOT NULL")
+    side = lambda d: F.max(F.when(F.col("decile") == d, F.col("ret")))
+    spread = monthly.groupBy(*month).agg((side(1) - side(10)).alias("ret")).where("ret IS NOT NULL")
+    portfolios = monthly.select("model", F.col("decile").cast("string").alias("portfolio"), "ret").union(
+        spread.select("model", F.lit("spread"), "ret"))
+    return mean_significance(portfolios, "ret", ("model", "portfolio")).select("model", "portfolio", "n_months", "mean_ret", "std_err", "t_stat")
+
+
+def breakeven_cost(held: DataFrame, performance: DataFrame) -> DataFrame:
+    """Per model: the cost per dollar traded at which its portfolio no longer beats the index.
+
+    A month trades what its weights differ from those of the model's month before
+    with holdings; the first month buys everything.
+    """
+    month = ["model", *MONTH]
+    months = held.groupBy(*month).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "step", F.row_number().over(Window.partitionBy("model").orderBy(*MONTH)))
+    weights = held.groupBy(*month, "gvkey").agg(F.count(F.lit(1)).alias("own")).join(months, month).select(
+        "model", "gvkey", "step", (F.col("own") / F.col("n")).alias("w"))
+    # Each weight counts for its month and against the next one.
+    changes = weights.union(weights.select("model", "gvkey", F.col("step") + 1, -F.col("w"))).groupBy("model", "step", "gvkey").agg(F.abs(F.sum("w")).alias("w"))
+    traded = months.join(changes.groupBy("model", "step").agg(F.sum("w").alias("traded")), ["model", "step"]).select(*month, "traded")
+    compared = F.when(F.col("active_ret").isNotNull(), F.col("traded"))
+    return performance.join(traded, month).groupBy("model").agg(
+        F.count("active_ret").alias("n_months"), F.avg("active_ret").alias("mean_active_ret"), F.avg(compared).alias("mean_traded")).withColumn(
+        "breakeven_cost", F.try_divide("mean_active_ret", "mean_traded"))
+
+
 # Registered jobs.
 
 
@@ -119,3 +157,18 @@ def run_portfolio_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stale_lagged_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stale_lagged_returns(current_panel(read_panel(spark, tables_dir)))
+
+
+def run_prediction_decile_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decile_returns(OutsideScores(spark, tables_dir).scored())
+
+
+def run_breakeven_trading_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flow = OutsideScores(spark, tables_dir)
+    return breakeven_cost(flow.holdings(), flow.performance())
+
+
+def run_panel_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every delivered version of each company-month with the time it was valid."""
+    history = version_history(read_panel(spark, tables_dir), C.PANEL_KEYS, "loaded_at", C.PANEL_COLUMNS)
+    return TableStore.for_run(spark, "panel_version_history").write(history, "panel_history")

@@ -83,3 +83,41 @@ SELECT model, count(*) FILTER (excess_ret IS NOT NULL AND index_ret IS NOT NULL)
        regr_intercept(excess_ret, index_ret - rf) AS alpha, regr_slope(excess_ret, index_ret - rf) AS beta
 FROM performance GROUP BY model
 """
+
+PREDICTION_DECILE_RETURNS_SQL = f"""
+WITH {SCORED_CTE}
+sized AS (SELECT *, count(*) OVER (PARTITION BY model, yr, mo) AS n FROM ranked WHERE score IS NOT NULL),
+deciles AS (SELECT model, yr, mo, CAST(ceil(10 * score_rank / n) AS INTEGER) AS d, avg(ret) AS r FROM sized GROUP BY ALL),
+parts AS (
+  SELECT model, CAST(d AS VARCHAR) AS portfolio, r FROM deciles
+  UNION ALL SELECT a.model, 'spread', a.r - b.r FROM deciles a JOIN deciles b USING (model, yr, mo) WHERE a.d = 1 AND b.d = 10)
+SELECT model, portfolio, count(r) AS n_months, avg(r) AS mean_ret, stddev_pop(r) / sqrt(count(r)) AS std_err,
+       CASE WHEN count(r) > 1 AND stddev_pop(r) > 0 THEN avg(r) / (stddev_pop(r) / sqrt(count(r))) END AS t_stat
+FROM parts WHERE r IS NOT NULL GROUP BY model, portfolio
+"""
+
+BREAKEVEN_TRADING_COST_SQL = f"""
+WITH {HOLDINGS_CTE},
+sizes AS (SELECT model, yr, mo, count(*) AS n FROM holdings GROUP BY ALL),
+months AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY yr, mo) AS step FROM sizes),
+weights AS (SELECT m.model, m.step, h.gvkey, count(*) / any_value(m.n) AS w FROM holdings h JOIN months m USING (model, yr, mo) GROUP BY ALL),
+traded AS (
+  SELECT m.model, m.yr, m.mo,
+         coalesce((SELECT sum(abs(a.w - coalesce(b.w, 0))) FROM weights a
+                   LEFT JOIN weights b ON b.model = a.model AND b.gvkey = a.gvkey AND b.step = a.step - 1
+                   WHERE a.model = m.model AND a.step = m.step), 0)
+         + coalesce((SELECT sum(b.w) FROM weights b WHERE b.model = m.model AND b.step = m.step - 1 AND NOT EXISTS (
+                       SELECT 1 FROM weights a WHERE a.model = b.model AND a.gvkey = b.gvkey AND a.step = b.step + 1)), 0) AS traded
+  FROM months m)
+SELECT p.model, count(active_ret) AS n_months, avg(active_ret) AS mean_active_ret,
+       avg(traded) FILTER (active_ret IS NOT NULL) AS mean_traded,
+       avg(active_ret) / nullif(avg(traded) FILTER (active_ret IS NOT NULL), 0) AS breakeven_cost
+FROM performance p JOIN traded t USING (model, yr, mo) GROUP BY p.model
+"""
+
+PANEL_VERSION_HISTORY_SQL = f"""
+WITH versions AS (SELECT DISTINCT {', '.join(C.PANEL_COLUMNS)} FROM stock_panel WHERE datadate IS NOT NULL),
+deliveries AS (SELECT gvkey, datadate, loaded_at, count(*) AS n FROM versions GROUP BY ALL),
+ends AS (SELECT *, lead(loaded_at) OVER (PARTITION BY gvkey, datadate ORDER BY loaded_at) AS valid_to FROM deliveries)
+SELECT v.*, e.valid_to FROM versions v JOIN ends e USING (gvkey, datadate, loaded_at) WHERE e.n = 1
+"""

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,17 @@ def test_leaf_sizes_are_chosen_on_the_last_training_years(spark, tables):
         assert r.min_leaf == min(errors, key=errors.get) and r.valid_mse == pytest.approx(errors[r.min_leaf])
         assert r.n_fit == len(train) - len(late) and r.baseline_mse == pytest.approx(sum((v - mean) ** 2 for v in late) / len(late))
     check_comparison(spark, tables, store, {name: store.read(f"scores_{name}").collect() for name in some}, got, 10)
+
+
+def test_linear_baseline_has_the_smallest_squared_error(spark, tables, monkeypatch):
+    stores = []
+    fresh = TableStore.for_run
+    monkeypatch.setattr(TableStore, "for_run", lambda *a: stores.append(fresh(*a)) or stores[-1])
+    assert [r.model for r in backtest.run_linear_baseline_backtest(spark, tables).collect()] == ["linear"]
+    weights = [r.coefficient for r in stores[0].read("model_linear").collect()]
+    train = stores[0].read("feature_matrix").where("sample = 'train' AND complete").collect()
+    x, y = np.array([[1.0, *r.features] for r in train]), np.array([r.label for r in train])
+    scale = np.abs(x).max(axis=0)
+    best = np.linalg.lstsq(x / scale, y, rcond=None)[0]
+    errors, least = y - x @ weights, y - x / scale @ best
+    assert abs(errors.mean()) < 1e-9 and (errors**2).sum() == pytest.approx((least**2).sum(), rel=1e-8)

@@ -6,10 +6,14 @@ import math
 import numpy as np
 import pytest
 
+from panelfolio import config as C
 from panelfolio.operators.correlation import distribution_distance, rank_correlation
 from panelfolio.operators.stats import market_regression
+from panelfolio.operators.versions import as_known_at, version_history
 from panelfolio.plans import diagnostics
 from panelfolio.plans.diagnostics_sql import MARKET_SLOPE_SQL
+from panelfolio.plans.universe import current_panel
+from panelfolio.sources.tables import read_panel
 from panelfolio.store import TableStore
 from tests.frames import compare_with_sql, duck
 
@@ -96,3 +100,22 @@ def test_the_return_itself_stands_out_among_the_inputs(spark, data_root):
     assert len(got) == 43 and got["ret"].mean_rank_corr == 1.0 and got["ret"].t_stat is None
     assert got["VIX"].n_months == 0  # equal for all rows of a month
     assert all(abs(r.mean_rank_corr or 0) < 0.5 for f, r in got.items() if f != "ret")
+
+
+def test_breakeven_cost_counts_every_change_of_weight(spark):
+    held = [("m", 2016, 1, "A"), ("m", 2016, 1, "B"), ("m", 2016, 3, "A"), ("m", 2016, 3, "B"), ("m", 2016, 3, "C"), ("m", 2016, 4, "D")]
+    perf = [("m", 2016, 1, 0.1), ("m", 2016, 3, 0.1), ("m", 2016, 4, 0.4), ("m", 2016, 4, None)]
+    got = diagnostics.breakeven_cost(spark.createDataFrame(held, "model string, yr int, mo int, gvkey string"),
+                                     spark.createDataFrame(perf, "model string, yr int, mo int, active_ret double")).first()
+    assert got.n_months == 3 and got.mean_traded == pytest.approx((1 + 2 / 3 + 2) / 3)
+    assert got.breakeven_cost == pytest.approx(0.2 / got.mean_traded)
+
+
+@pytest.mark.parametrize("moment", [dt.datetime(2012, 1, 1), dt.datetime(2018, 6, 1), dt.datetime(2030, 1, 1)])
+def test_the_history_gives_the_panel_as_it_was_known(spark, data_root, moment):
+    panel = read_panel(spark, f"{data_root}/odd").where("datadate IS NOT NULL")
+    history = version_history(panel, C.PANEL_KEYS, "loaded_at", C.PANEL_COLUMNS)
+    then = as_known_at(history, moment).select(*C.PANEL_COLUMNS)
+    expected = current_panel(panel.where(panel.loaded_at <= moment)).select(*C.PANEL_COLUMNS)
+    assert then.count() == expected.count() > 100
+    assert then.exceptAll(expected).isEmpty()

@@ -46,6 +46,9 @@ CASES = [
     ("feature_return_correlation", D.run_feature_return_correlation, DQ.FEATURE_RETURN_CORRELATION_SQL),
     ("feature_drift", D.run_feature_drift, DQ.FEATURE_DRIFT_SQL),
     ("portfolio_growth", D.run_portfolio_growth, DQ.PORTFOLIO_GROWTH_SQL),
+    ("prediction_decile_returns", D.run_prediction_decile_returns, DQ.PREDICTION_DECILE_RETURNS_SQL),
+    ("breakeven_trading_cost", D.run_breakeven_trading_cost, DQ.BREAKEVEN_TRADING_COST_SQL),
+    ("panel_version_history", D.run_panel_version_history, DQ.PANEL_VERSION_HISTORY_SQL),
     ("stale_lagged_returns", D.run_stale_lagged_returns, DQ.STALE_LAGGED_RETURNS_SQL),
 ]
 
