@@ -138,7 +138,8 @@ def test_linear_baseline_has_the_smallest_squared_error(spark, tables, monkeypat
     fresh = TableStore.for_run
     monkeypatch.setattr(TableStore, "for_run", lambda *a: stores.append(fresh(*a)) or stores[-1])
     assert [r.model for r in backtest.run_linear_baseline_backtest(spark, tables).collect()] == ["linear"]
-    weights = [r.coefficient for r in stores[0].read("model_linear").collect()]
+    known = {r.term: r.coefficient for r in stores[0].read("model_linear").collect()}
+    weights = [known[name] for name in ("constant", *backtest.feature_columns())]
     train = stores[0].read("feature_matrix").where("sample = 'train' AND complete").collect()
     x, y = np.array([[1.0, *r.features] for r in train]), np.array([r.label for r in train])
     scale = np.abs(x).max(axis=0)
