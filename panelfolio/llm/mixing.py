@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfolio.llm.steps import ROW, with_row_keys
+from panelfolio.llm.steps import ROW, packed, unpacked, with_row_keys
 from panelfolio.llm.text import WORD, read_documents, word_count
 from panelfolio.store import TableStore
 
@@ -140,17 +140,18 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
     """The mix itself: a row for each time a document is taken, cut where only its first words are.
 
     Rows are drawn one by one, also where their ``doc_id`` is null or repeated.
-    ``n_chars``, if there, follows the text.
+    ``n_chars``, if there, follows the text; other columns stay as they are,
+    whatever their names.
     """
-    keyed = with_row_keys(TableStore.for_run(docs.sparkSession, "drawn_mix"), docs)
+    slim = packed(docs, "doc_id", "text", "source")
+    keyed = with_row_keys(TableStore.for_run(docs.sparkSession, "drawn_mix"), slim)
     mixed = mix_documents(keyed, weights, seed=seed, key=ROW).where("taken > 0").select(
         F.col(ROW).alias("of"), F.col("size").alias("whole"), F.col("taken").alias("words"))
     rest = (F.col("words") % F.col("whole")).cast("int")
     times = F.concat(F.array_repeat(F.lit(None).cast("int"), F.floor(F.col("words") / F.col("whole")).cast("int")),
                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    drawn = keyed.join(mixed, keyed[ROW] == mixed["of"]).select(*(keyed[c] for c in docs.columns), F.explode(times).alias("cut"))
-    out = drawn.mapInArrow(first_words, docs.schema)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+    drawn = keyed.join(mixed, keyed[ROW] == mixed["of"]).select(*(keyed[c] for c in slim.columns), F.explode(times).alias("cut"))
+    return unpacked(drawn.mapInArrow(first_words, slim.schema), docs)
 
 
 def run_source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -196,7 +196,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
     kept = settle(store, placed.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1"), "kept")
     repeated = placed.join(kept, "component_id").where(F.col(ROW) != F.col("kept")).select(ROW)
-    return keyed.join(repeated, ROW, "left_anti").select(docs.columns)
+    return keyed.join(repeated, ROW, "left_anti").drop(ROW)
 
 
 def run_similar_documents(spark: SparkSession, tables: str) -> DataFrame:

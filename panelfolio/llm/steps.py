@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelfolio.store import TableStore
 
 ROW = "_row_key"
+OTHERS = "_other_columns"
 
 
 def settle(store: TableStore, df: DataFrame, name: str) -> DataFrame:
@@ -29,6 +30,20 @@ def with_row_keys(store: TableStore, df: DataFrame) -> DataFrame:
     return settle(store, df.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
 
 
+def packed(docs: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own`` of ``docs``, with all others in one, so that none can clash with a name that a job adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+    return docs.select(*own, F.struct(F.lit(0).alias(ROW), *others).alias(OTHERS))
+
+
+def unpacked(docs: DataFrame, like: DataFrame) -> DataFrame:
+    """What :func:`packed` made, as columns in the order of ``like`` again; ``n_chars``, if there, follows the text."""
+    columns = {c: F.col(c) if c in docs.columns else F.col(f"{OTHERS}.`{c}`") for c in like.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(like.schema["n_chars"].dataType)
+    return docs.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def connected(store: TableStore, links: DataFrame, name: str) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked with over any path, for links ``a``, ``b`` between longs.
 
