@@ -44,6 +44,9 @@ FEATURES = tuple(
     c for c in PANEL_COLUMNS if c not in EXCLUDED_FROM_FEATURES and c != LABEL
 )
 
+# Inputs that are left out of the models because derived ones stand for them.
+DROPPED_INPUTS = ("atq", "dvpspq")
+
 # The 41 inputs when the realised return is deliberately left in, in table
 # order (between Bull_Bear and debt), for hindsight comparisons.
 FEATURES_WITH_LABEL = tuple(

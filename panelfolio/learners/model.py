@@ -91,6 +91,54 @@ class TreeModel:
         names = schema.names
         return rows.select(*kept, "features").mapInArrow(apply, schema)
 
+    @property
+    def base(self) -> float:
+        """The score that every row would have if no tree split."""
+        return float(self.baseline + self.nodes["value"].to_numpy()[self.roots].sum() / self.divisor)
+
+    def contributions(self, x: np.ndarray) -> np.ndarray:
+        """How far each feature moves each row's score away from ``base``.
+
+        On a row's way to its leaf, each split moves the expected value from its
+        own node's to the next node's; the feature that it tests gets the credit.
+        """
+        feature, threshold, left, right, missing_left, value = (
+            self.nodes[c].to_numpy() for c in ("feature", "threshold", "left", "right", "missing_left", "value"))
+        moved = np.zeros((len(x), len(self.features)))
+        for root in self.roots:
+            rows, at = np.arange(len(x)), np.full(len(x), root)
+            while feature[at].max(initial=-1) >= 0:
+                inner = feature[at] >= 0
+                rows, at = rows[inner], at[inner]
+                tested = x[rows, feature[at]]
+                after = np.where(np.where(np.isnan(tested), missing_left[at], tested <= threshold[at]), left[at], right[at])
+                moved[rows, feature[at]] += value[after] - value[at]
+                at = after
+        return moved / self.divisor
+
+    def explain(self, rows: DataFrame, keep: tuple[str, ...] = ("gvkey", "datadate")) -> DataFrame:
+        """One row for each row and feature: its ``value``, its ``contribution`` to the score, and ``base``.
+
+        ``base`` and a row's contributions add up to its score.
+        """
+        spark = rows.sparkSession
+        ship_package(spark)
+        model = spark.sparkContext.broadcast(self)
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            width = len(model.value.features)
+            for batch in batches:
+                moved = model.value.contributions(feature_rows(batch["features"], width))
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(moved.ravel()), width).cast(pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), batch["features"], lists], names)
+
+        schema = T.StructType([*(rows.schema[c] for c in keep), rows.schema["features"], T.StructField("moved", T.ArrayType(T.DoubleType()))])
+        names = schema.names
+        one = F.explode(F.arrays_zip(F.array(*map(F.lit, self.features)).alias("feature"), F.col("features").alias("value"),
+                                     F.col("moved").alias("contribution")))
+        return rows.select(*keep, "features").mapInArrow(apply, schema).select(*keep, one.alias("one")).select(
+            *keep, "one.feature", "one.value", "one.contribution", F.lit(self.base).alias("base"))
+
     def save(self, store: TableStore, name: str) -> None:
         """Write the model as two tables below ``name``."""
         spark = store.spark

@@ -21,7 +21,8 @@ from panelfolio.learners.binning import edges_table, feature_edges
 from panelfolio.learners.boosting import fit_boosting
 from panelfolio.learners.catalog import LEARNERS, Learner
 from panelfolio.learners.model import TreeModel, load_model
-from panelfolio.operators.features import all_features_present, feature_columns
+from panelfolio.operators.features import all_features_present, assemble_features, feature_columns
+from panelfolio.operators.panel import split_by_year
 from panelfolio.operators.portfolio import daily_risk_free, monthly_performance, monthly_risk_free, portfolio_returns
 from panelfolio.operators.stats import performance_summary
 from panelfolio.plans.scored import holdings, holdings_per_date
@@ -224,6 +225,42 @@ def run_compare_models_backtest(spark: SparkSession, tables_dir: str) -> DataFra
     return compare_models(spark, tables_dir, TableStore.for_run(spark, "compare_models_backtest"))
 
 
+def dropped_inputs(spark: SparkSession, tables_dir: str, store: TableStore, learners: dict[str, Learner] = LEARNERS,
+                   dropped: tuple[str, ...] = C.DROPPED_INPUTS, k: int = C.TOP_K) -> DataFrame:
+    """Backtest ``learners`` with and without the inputs ``dropped``, on the same rows.
+
+    Only records that have all inputs, the dropped ones included, are learned from
+    and scored, so that nothing but the inputs makes the difference.  Each run
+    writes its tables below ``with`` or ``without``.
+    """
+    every = [c for c in C.PANEL_COLUMNS if c in (*C.FEATURES, *dropped)]
+    prepared = split_by_year(prepared_rows(current_panel(read_panel(spark, tables_dir))))
+    matrix = store.write(assemble_features(prepared, every).where(all_features_present()), "feature_matrix", partition_by=("sample",))
+    counts = matrix.agg(*(F.count_if(c).alias(n) for n, c in (
+        ("n_train", (F.col("sample") == "train") & F.col("complete")), ("n_test", F.col("sample") == "test")))).first()
+    compared = []
+    for inputs, names in (("with", every), ("without", [c for c in every if c not in dropped])):
+        run = TableStore(spark, store.path(inputs))
+        chosen = F.array(*(F.get("features", F.lit(every.index(c))) for c in names))
+        rows = matrix.withColumn("features", chosen)
+        train = rows.where((F.col("sample") == "train") & F.col("complete")).persist()
+        scores = []
+        for name, learner in learners.items():
+            model = learner.fit(train, names)
+            model.save(run, f"model_{name}")
+            scores.append(tagged(write_scores(run, model, rows.where("sample = 'test'"), f"scores_{name}"), name))
+        train.unpersist()
+        summary = evaluate_scores(spark, tables_dir, functools.reduce(DataFrame.unionByName, scores), run, list(learners), k)
+        compared.append(summary.select("model", F.lit(inputs).alias("inputs"), F.lit(counts.n_train).cast("bigint").alias("n_train"),
+                                       F.lit(counts.n_test).cast("bigint").alias("n_test"), *summary.columns[1:]))
+    return store.write(functools.reduce(DataFrame.unionByName, compared), "dropped_inputs")
+
+
+def run_dropped_inputs_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four learners with and without total assets and dividends."""
+    return dropped_inputs(spark, tables_dir, TableStore.for_run(spark, "dropped_inputs_backtest"))
+
+
 def hindsight_gap(returns: DataFrame, honest: str = "tree", leaky: str = "tree_leaky") -> DataFrame:
     """Per month: the honest and the leaky model's portfolio return and their gap.
 

@@ -116,6 +116,58 @@ def test_saved_models_score_later_runs(spark, tables):
         assert all(r.held == (r.score_rank <= 10) for r in own) and any(r.held for r in own)
 
 
+def test_explanations_add_up_to_each_score(spark, tables):
+    """Also where inputs are missing, and with one row followed through its tree by hand."""
+    fitted = TableStore.for_run(spark, "test_saved")
+    split = backtest.LearningSplit(spark, tables, fitted)
+    for name, learner in SMALL.items():
+        backtest.fit_learner(split, name, learner)
+    store = TableStore.for_run(spark, "test_explain")
+    got = refits.explain_picks(spark, tables, fitted.root, store, list(SMALL), k=10).collect()
+    held = {(r.model, r.gvkey, r.datadate): r.score for r in store.read("picks").where("held").collect()}
+    picks = {}
+    for r in got:
+        picks.setdefault((r.model, r.gvkey, r.datadate), {})[r.feature] = r
+    assert set(picks) == set(held) and all(list(p) == list(backtest.feature_columns()) for p in picks.values())
+    for key, inputs in picks.items():
+        base = next(iter(inputs.values())).base
+        assert base + sum(r.contribution for r in inputs.values()) == pytest.approx(held[key], abs=1e-9)
+    assert len({(r.model, r.base) for r in got}) == len(SMALL)
+    for name in SMALL:
+        nodes = fitted.read(f"model_{name}/nodes").orderBy("node").collect()
+        used = {backtest.feature_columns()[n.feature] for n in nodes if n.feature >= 0}
+        assert all(r.contribution == 0 for r in got if r.model == name and r.feature not in used)
+    nodes = fitted.read("model_tree/nodes").orderBy("node").collect()
+    inputs = next(p for key, p in picks.items() if key[0] == "tree")
+    at, moved = nodes[0], dict.fromkeys(inputs, 0.0)
+    while at.feature >= 0:
+        name = backtest.feature_columns()[at.feature]
+        after = nodes[at.left if inputs[name].value <= at.threshold else at.right]
+        moved[name] += after.value - at.value
+        at = after
+    assert {f: r.contribution for f, r in inputs.items()} == pytest.approx(moved)
+
+
+def test_dropped_inputs_are_compared_on_the_same_rows(spark, tables):
+    store, some = TableStore.for_run(spark, "test_dropped"), {name: SMALL[name] for name in ("tree", "boost")}
+    got = backtest.dropped_inputs(spark, tables, store, some, k=10).collect()
+    assert {(r.model, r.inputs) for r in got} == {(m, i) for m in some for i in ("with", "without")}
+    keys = set()
+    for inputs, width in (("with", 42), ("without", 40)):
+        run = TableStore(spark, store.path(inputs))
+        scores = {name: run.read(f"scores_{name}").collect() for name in some}
+        check_comparison(spark, tables, run, scores, [r for r in got if r.inputs == inputs], 10)
+        keys |= {frozenset((r.gvkey, r.datadate) for r in rows) for rows in scores.values()}
+        names = run.read("model_tree/settings").first().features
+        assert len(names) == width and ({"atq", "dvpspq"} <= set(names)) == (inputs == "with") and "ret" not in names
+    assert len(keys) == 1 and {r.n_test for r in got} == {len(keys.pop())}
+    panel = backtest.prepared_rows(backtest.current_panel(read_panel(spark, tables))).where("yr < 2016").toPandas()
+    every = [*backtest.feature_columns(), "atq", "dvpspq", "ret"]
+    assert {r.n_train for r in got} == {int(panel[every].notna().all(axis=1).sum())}
+    with pytest.raises(ValueError, match="label"):
+        backtest.dropped_inputs(spark, tables, store, some, dropped=("ret",))
+
+
 def test_leaf_sizes_are_chosen_on_the_last_training_years(spark, tables):
     store, some = TableStore.for_run(spark, "test_tuned"), {name: SMALL[name] for name in ("tree", "boost")}
     got = refits.tuned_models(spark, tables, store, some, leaf_sizes=(20, 400), k=10).collect()
