@@ -23,6 +23,7 @@ MONTH = ["model", "yr", "mo"]
 #: The error of a probability from so many portfolios is below 0.0023 (one standard deviation).
 PORTFOLIOS = 50_000
 BLOCK_ROWS = 200_000
+BLOCKS_IN_TASK = 8
 PLACES_AT_ONCE = 2_000_000
 #: Returns this close to each other count as equal.
 SAME = 1e-12
@@ -34,7 +35,8 @@ def draw_places(rng: np.random.Generator, draws: int, size: int, picks: int) ->
     Places drawn twice are drawn again until none is left.  This treats all places
     alike, so no choice is favoured.  It is quick while ``picks`` is at most half of ``size``.
     """
-    places = np.sort(rng.integers(size, size=(draws, picks)), axis=1)
+    kind = np.int32 if size <= np.iinfo(np.int32).max else np.int64  # narrow numbers sort several times faster
+    places = np.sort(rng.integers(size, size=(draws, picks), dtype=kind), axis=1)
     open_ = np.arange(draws)
     while len(open_):
         again = np.zeros((len(open_), picks), bool)
@@ -42,7 +44,7 @@ def draw_places(rng: np.random.Generator, draws: int, size: int, picks: int) ->
         unfinished = again.any(axis=1)
         open_, again = open_[unfinished], again[unfinished]
         rows = places[open_]
-        rows[again] = rng.integers(size, size=int(again.sum()))
+        rows[again] = rng.integers(size, size=int(again.sum()), dtype=kind)
         places[open_] = np.sort(rows, axis=1)
     return places
 
@@ -53,13 +55,13 @@ def drawn_sums(returns: np.ndarray, first: int, size: int, picks: int, seed: int
     # Of a portfolio that holds most of the pool, what it leaves out is drawn.
     left_out = 2 * picks > size
     chosen = size - picks if left_out else picks
-    sums = np.zeros(portfolios)
+    sums, own = np.zeros(portfolios), np.append(returns, 0.0)
     step = max(1, PLACES_AT_ONCE // max(chosen, 1))
     for start in range(0, portfolios if chosen else 0, step):
         draws = min(step, portfolios - start)
         places = draw_places(rng, draws, size, chosen) - first
         inside = (places >= 0) & (places < len(returns))
-        sums[start:start + draws] = np.bincount(np.nonzero(inside)[0], returns[places[inside]], minlength=draws)
+        sums[start:start + draws] = own[np.where(inside, places, len(returns))].sum(axis=1)
     return returns.sum() - sums if left_out else sums
 
 
@@ -79,6 +81,8 @@ def random_picks_test(store: TableStore, scored: DataFrame, returns: DataFrame,
     models = Window.partitionBy("model")
     monthly = store.write(months.join(sizes, MONTH).withColumn("n_months", F.count(F.lit(1)).over(models)), "sizes")
     block = F.pmod(F.xxhash64("gvkey", "datadate"), F.ceil(F.col("size") / block_rows)).alias("block")
+    # A block takes much longer than its few rows suggest, so the tasks are counted by blocks rather than bytes.
+    n_blocks = monthly.agg(F.sum(F.ceil(F.col("size") / block_rows))).first()[0] or 1
     blocks = pool.join(monthly, MONTH).select(*MONTH, "gvkey", "datadate", "ret", "size", "n_returns", "n_months", block)
     before = Window.partitionBy(*MONTH).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     firsts = blocks.groupBy(*MONTH, "block").agg(F.count(F.lit(1)).alias("n")).select(
@@ -91,7 +95,8 @@ def random_picks_test(store: TableStore, scored: DataFrame, returns: DataFrame,
         sums = drawn_sums(rows["ret"].to_numpy(), int(one["first"]), int(one["size"]), int(one["n_returns"]), seed, portfolios)
         return pd.DataFrame({"model": one["model"], "draw": np.arange(portfolios), "part": sums / one["n_returns"] / one["n_months"]})
 
-    parts = blocks.join(firsts, [*MONTH, "block"]).groupBy(*MONTH, "block").applyInPandas(add_up, "model string, draw int, part double")
+    spread = blocks.join(firsts, [*MONTH, "block"]).repartition(-(-n_blocks // BLOCKS_IN_TASK), *MONTH, "block")
+    parts = spread.groupBy(*MONTH, "block").applyInPandas(add_up, "model string, draw int, part double")
     drawn = parts.groupBy("model", "draw").agg(F.sum("part").alias("random_ret"))
     real = monthly.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_months"), F.avg("port_ret").alias("mean_ret"), F.avg("pool_ret").alias("pool_ret"))
