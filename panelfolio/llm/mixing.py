@@ -74,10 +74,14 @@ def sainte_lague(shares: list[float], seats: int, limits: list[int]) -> list[int
 
 def plan_quotas(shards: pd.DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int = BLOCK_WORDS,
                 most: int = MOST_REPEATS) -> pd.DataFrame:
-    """Add each shard's source size, source target and quota of words to a table of source, shard and words."""
+    """Add each shard's source size, source target and quota of words to a table of source, shard and words.
+
+    Blocks are no larger than the smallest source, so that it too comes near its target.
+    """
     sizes = shards.groupby("source", dropna=False)["words"].sum()
     names = sorted(sizes.index, key=lambda s: (pd.isna(s), "" if pd.isna(s) else s))
     totals = [int(sizes[pd.isna(sizes.index)].iloc[0] if pd.isna(s) else sizes[s]) for s in names]
+    block_words = min([block_words, *(n for n in totals if n)])
     targets = capped_targets(totals, [weights[i % len(weights)] for i in range(len(names))], most)
     blocks = sainte_lague(targets, round(sum(targets) / block_words), [most * n // block_words for n in totals])
     planned = []
@@ -104,7 +108,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_w
     sized = store.write(docs.select(
         F.col(key), "source", word_count().alias("size"), place.alias("place")), "sizes")
     shares = sized.groupBy("source").agg(F.sum("size").alias("source_words"))
-    n_shards = F.least(F.lit(MOST_SHARDS), F.ceil(F.col("source_words") / SHARD_WORDS) + 1)
+    n_shards = F.greatest(F.lit(1), F.least(F.lit(MOST_SHARDS), F.ceil(F.col("source_words") / SHARD_WORDS)))
     sharded = sized.join(F.broadcast(shares.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).select(
         key, "source", "size", "place", F.pmod("place", n_shards).alias("shard"))
     totals = sharded.groupBy("source", "shard").agg(F.sum("size").alias("words")).toPandas()

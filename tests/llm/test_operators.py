@@ -179,6 +179,14 @@ def test_mix_reaches_targets(docs, texts):
     assert {r.doc_id: r.words for r in drawn.collect()} == {i: r.taken for i, r in found.items() if r.taken}
 
 
+def test_tiny_sources_reach_their_targets(spark):
+    rows = [(0, "one", "a"), (1, "only three words", "b"), (2, "two words", "c"), (3, "and two", "c"), (4, "word " * 5000, "d"), (5, "", "e"), (6, None, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = rows_by_id(mixing.mix_documents(docs))
+    assert {i: r.taken for i, r in found.items()} == {0: 3, 1: 9, 2: 6, 3: 6, 4: 4984, 5: 0, 6: 0}
+    assert all(r.target == r.taken for i, r in found.items() if i not in (2, 3)) and found[2].target == 12
+
+
 def test_null_and_repeated_ids(spark):
     rng = random.Random(3)
     first, *others = (prose(rng, 60) for _ in range(5))
@@ -231,6 +239,16 @@ def test_neighbours_recall(spark):
     assert len(found) == 60 and hits >= 54
 
 
+def test_neighbours_that_tie_come_by_id(spark):
+    """Vectors of one direction but different lengths are equally near."""
+    rng = np.random.default_rng(2)
+    one, rest = rng.normal(size=8), rng.normal(size=(400, 8))
+    vectors = {i: one * (1 + (i * 7) % 40) for i in range(40)} | {40 + i: v for i, v in enumerate(rest)}
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>").repartition(7)
+    found = neighbours.nearest_neighbours(rows, every=20).where("query_id < 40").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(0, i) for i in range(1, 6)] + [(20, i) for i in range(5)]
+
+
 @pytest.mark.parametrize("clustered", [False, True])
 def test_neighbours_recall_over_many_blocks(spark, monkeypatch, clustered):
     monkeypatch.setattr(neighbours, "BLOCK", 8)
