@@ -143,6 +143,17 @@ def test_boosted_trees_make_the_best_splits_first(spark, rows_in_task):
     assert sorted(full["gain"][list(taken)]) == pytest.approx(sorted(cut.nodes["gain"][cut.nodes["feature"] >= 0]))
 
 
+def test_a_boosting_iteration_on_a_small_table_takes_two_jobs(spark):
+    df, _, _ = _frame(spark, n=600, seed=3, with_missing=True)
+    jobs = {}
+    for turns in (2, 7):
+        spark.sparkContext.setJobGroup(f"boosting {turns}", "counted")
+        fit_boosting(df, ["a", "b", "c"], Boosting(max_iter=turns, min_leaf=40, early_stopping=False))
+        jobs[turns] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting {turns}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[7] - jobs[2] == 2 * 5
+
+
 def test_boosting_curve_follows_the_stopping_rule(spark):
     df, _, _ = _frame(spark, n=3000, seed=4)
     model, curve = fit_boosting(df, ["a", "b", "c"], Boosting(max_iter=60, min_leaf=60))
