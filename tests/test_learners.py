@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelfolio.learners import boosting, growing
 from panelfolio.learners.binning import MAX_BINS, feature_edges
 from panelfolio.learners.boosting import Boosting, fit_boosting, stalled
 from panelfolio.learners.catalog import LEARNERS, Learner
@@ -89,6 +90,16 @@ def test_scores_are_equal_to_the_last_bit_for_any_partitioning(spark):
         assert all((first == other).all() for other in others)
 
 
+def test_copies_of_rows_are_let_go_before_more_trees_are_grown(spark, monkeypatch):
+    df, _, _ = _frame(spark)
+    freed, together = [], fit_trees(df, ["a", "b", "c"], KINDS["extra"])
+    monkeypatch.setattr(growing, "COPIES_AT_ONCE", 900)
+    monkeypatch.setattr(growing, "free_shuffles", freed.append)
+    apart = fit_trees(df, ["a", "b", "c"], KINDS["extra"])
+    assert len(freed) == 2
+    assert apart.nodes.equals(together.nodes)
+
+
 @pytest.mark.parametrize("rows_in_task", [1000, 10])
 def test_trees_grow_past_any_depth(spark, rows_in_task):
     rows = [(str(i), None, [float(i)], 2.45**i) for i in range(45)]
@@ -143,6 +154,16 @@ def test_boosted_trees_make_the_best_splits_first(spark, rows_in_task):
     assert sorted(full["gain"][list(taken)]) == pytest.approx(sorted(cut.nodes["gain"][cut.nodes["feature"] >= 0]))
 
 
+def test_boosting_reads_the_rows_of_the_smaller_child_only(spark, monkeypatch):
+    df, _, _ = _frame(spark, n=1500, seed=9, with_missing=True)
+    read, plain = [], boosting.sums_by_node
+    monkeypatch.setattr(boosting, "sums_by_node", lambda state, grower, forest, wanted: read.append(
+        sum(forest.nodes["n_rows"][i] for i in wanted)) or plain(state, grower, forest, wanted))
+    fit_boosting(df, ["a", "b", "c"], Boosting(max_iter=1, min_leaf=40, early_stopping=False, rows_in_task=200))
+    assert read[0] == 1500 and len(read) > 1
+    assert max(read[1:]) <= 750
+
+
 def test_a_boosting_iteration_on_a_small_table_takes_two_jobs(spark):
     df, _, _ = _frame(spark, n=600, seed=3, with_missing=True)
     jobs = {}
