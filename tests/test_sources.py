@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import types as T
 
 from panelfolio.sources.excel import read_workbooks, serial_to_date
+from panelfolio.sources import stata
 from panelfolio.sources.stata import read_stata_files, read_stata_ranges
 
 SCHEMA = T.StructType([
@@ -80,6 +81,14 @@ def test_row_ranges_lose_and_double_nothing(spark, per):
     assert sorted([tuple(r) for r in out.collect()], key=repr) == _expected(df)
 
 
+def test_short_row_ranges_of_a_long_file_are_joined(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="stata-long-"), "long.dta")
+    _write(_frame(137), path)
+    monkeypatch.setattr(stata, "MOST_RANGES", 10)
+    ranges = stata._RangeReader({"path": path, "rowsPerPartition": "1"}, SCHEMA).partitions()
+    assert [(r.start, r.stop) for r in ranges] == [(a, min(a + 14, 137)) for a in range(0, 137, 14)]
+
+
 def _xlsx(sheets, date1904=False, shared=True):
     """A workbook whose sheets are lists of rows; made up for the test."""
     strings = []
