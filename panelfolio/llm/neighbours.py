@@ -5,15 +5,12 @@ along a Hilbert curve, which mostly keeps close points close.  Spark
 range-partitions each ordering and cuts it into blocks of equally many vectors; a
 query is compared with its own and both adjacent blocks, and what all curves
 found is merged and ranked by exact cosine.  Curves are added until a sample of
-queries, searched exhaustively too, finds enough of its true neighbours.  Where
-curves would cost more than comparing every query with every vector, that is done
-instead, and the result is exact.
+queries, searched exhaustively too, finds enough of its true neighbours.  Tables of
+any size are searched in this way; one that fits in a block is searched exactly.
 """
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +25,12 @@ from panelfolio.session import ship_package
 from panelfolio.store import TableStore
 
 DIRECTIONS, BITS = 8, 7
-BLOCK = 1_024
-CURVES_AT_ONCE = 8
-#: Placing a vector on a curve and moving it to its block takes about as long as comparing it with so many queries.
-PLACING = 1_000
-QUERIES_AT_ONCE = 4_096
+#: Vectors of a block.  Placing one on a curve costs about as much as comparing it with a thousand queries, so large blocks pay.
+BLOCK = 8_192
+#: Curves of the first round; each further one has twice as many, up to a limit that bounds what is shuffled at a time.
+FIRST_CURVES, CURVES_AT_ONCE = 4, 16
+QUERIES_AT_ONCE = 512
+ROWS_AT_ONCE = 1_024
 PAIRS_AT_ONCE = 100_000
 SAMPLE_QUERIES = 100
 #: Cosines that agree to so many digits count as equal, as rounding alone makes them differ.
@@ -150,7 +148,9 @@ def search_blocks(points: DataFrame, blocks: DataFrame, most: int) -> DataFrame:
     def compare(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query": [], "found": [], "score": []})
-        return nearest_in(matrix(queries["v"]), queries["id"].to_numpy(), matrix(vectors["v"]), vectors["id"].to_numpy(), most)
+        asked, names, near, ids = matrix(queries["v"]), queries["id"].to_numpy(), matrix(vectors["v"]), vectors["id"].to_numpy()
+        return pd.concat([nearest_in(asked[i : i + QUERIES_AT_ONCE], names[i : i + QUERIES_AT_ONCE], near, ids, most)
+                          for i in range(0, len(asked), QUERIES_AT_ONCE)])
 
     return asked.select("curve", "block", "id", "v").toDF("line", "part", "id", "v").groupBy("line", "part").cogroup(
         own.select("curve", "block", "id", "v").groupBy("curve", "block")).applyInPandas(compare, FOUND)
@@ -169,8 +169,8 @@ def search_all(points: DataFrame, asked: DataFrame, most: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = pd.DataFrame({"query": [], "found": [], "score": []}).astype({"query": "int64", "found": "int64"})
         for batch in batches:
-            for start in range(0, len(batch), BLOCK):
-                part = batch.slice(start, BLOCK)
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
                 kept = pd.concat([kept, nearest_in(queries, names, matrix(part["v"]), part["id"].to_numpy(), most)])
                 order = np.lexsort((kept["found"], -kept["score"].round(DIGITS)))
                 kept = kept.iloc[order].groupby("query").head(most)
@@ -179,37 +179,23 @@ def search_all(points: DataFrame, asked: DataFrame, most: int) -> DataFrame:
     return best(points.select("id", "v").mapInArrow(compare, FOUND), most)
 
 
-def search_in_turn(store: TableStore, points: DataFrame, n_asked: int, most: int) -> DataFrame:
-    """The true neighbours of all queries, about ``QUERIES_AT_ONCE`` at a time."""
-    turns = math.ceil(n_asked / QUERIES_AT_ONCE)
-    turn = F.pmod(F.xxhash64("id"), F.lit(turns))
-    found = [settle(store, search_all(points, points.where(F.col("asked") & (turn == i)), most), f"all_{i}")
-             for i in range(turns) if turns == 1 or not points.where(F.col("asked") & (turn == i)).isEmpty()]
-    return functools.reduce(DataFrame.union, found)
-
-
 def search(store: TableStore, points: DataFrame, most: int, recall: float) -> DataFrame:
-    """The ``most`` nearest points of each query, itself included, by curves or exhaustively, whichever takes less."""
-    n, n_asked = points.count(), points.where("asked").count()
-    if not n_asked:
-        return points.sparkSession.createDataFrame([], FOUND)
-    # So many curves cost as much as comparing all.
-    worth = n * n_asked / (3 * BLOCK * n_asked + PLACING * n)
-    if worth > CURVES_AT_ONCE:
-        sample = points.where("asked").orderBy(F.xxhash64("id")).limit(SAMPLE_QUERIES)
-        truth = settle(store, search_all(points, sample, most), "truth")
-        n_true = truth.count()
-        found = points.sparkSession.createDataFrame([], FOUND)
-        for start in range(0, int(worth), CURVES_AT_ONCE):
-            more = search_blocks(points, lay_blocks(store, points, range(start, start + CURVES_AT_ONCE)), most)
-            found = settle(store, best(found.union(more), most), f"found_{start}")
-            missed = 1 - truth.join(found, ["query", "found"]).count() / n_true
-            if missed <= 1 - recall:
-                return found
-            # Curves miss neighbours independently of each other, so what all of them miss shrinks by powers.
-            if missed ** (worth / (start + CURVES_AT_ONCE)) > 1 - recall:
-                break
-    return search_in_turn(store, points, n_asked, most)
+    """The ``most`` nearest points of each query, itself included, by as many curves as it takes."""
+    sample = points.where("asked").orderBy(F.xxhash64("id")).limit(SAMPLE_QUERIES)
+    found = points.sparkSession.createDataFrame([], FOUND)
+    if sample.isEmpty():
+        return found
+    # Whatever is as near as the last true neighbour will do, as any number of vectors may tie with it.
+    score = F.round("score", DIGITS)
+    truth = settle(store, search_all(points, sample, most).groupBy("query").agg(F.min(score).alias("last"), F.count("*").alias("n")), "truth")
+    wanted = truth.agg(F.sum("n")).first()[0]
+    curves = range(FIRST_CURVES)
+    while True:
+        more = search_blocks(points, lay_blocks(store, points, curves), most)
+        found = settle(store, best(found.union(more), most), f"found_{curves.start}")
+        if found.join(F.broadcast(truth), "query").where(score >= F.col("last")).count() >= recall * wanted:
+            return found
+        curves = range(curves.stop, curves.stop + min(2 * len(curves), CURVES_AT_ONCE))
 
 
 def nearest_neighbours(vectors: DataFrame, every: int, k: int = 5, recall: float = RECALL) -> DataFrame:
