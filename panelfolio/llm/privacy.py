@@ -46,7 +46,6 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 MARK, OTHER_MARK = "", ""
 CONTEXT = 24
 SPAN = "struct<start:bigint,kind:int,end:bigint,value:string,before:string,after:string>"
-SAMPLE_DOCUMENTS = 50_000
 PRECISION = 0.98
 TREES = 12
 EXAMPLES = 100
@@ -199,37 +198,37 @@ def rewritten(case: Column) -> Column:
     return F.when(case["kind"] == 0, of_kind(0)).when(case["kind"] == 1, of_kind(1)).when(case["kind"] == 2, of_kind(2)).otherwise(of_kind(3))
 
 
-def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, precision: float = PRECISION) -> tuple[object, list[float]] | None:
+def learn(docs: DataFrame, precision: float = PRECISION) -> tuple[object, list[float]] | None:
     """Boosted trees and, for each kind, the score from which held-out examples are right at least ``precision`` of the time.
 
-    The examples are plain cases rewritten into loose forms, from about
-    ``sample`` documents chosen by a hash of ``doc_id`` and from a made-up list,
-    and proposals of these documents that fail their checks.  A kind without a
-    good enough score has an infinite one.  Returns None for an empty table.
+    The examples are plain cases rewritten into loose forms, from all documents
+    and from a made-up list, and proposals of the documents that fail their
+    checks.  Examples with the same traits are learnt from as one that weighs as
+    much.  A kind without a good enough score has an infinite one.  Returns None
+    for an empty table.
     """
-    n_docs = docs.count()
-    if not n_docs:
+    if docs.isEmpty():
         return None
-    share = min(1.0, sample / n_docs)
-    place = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000))
-    texts = docs.where(place < int(share * 1_000_000)).select(place.alias("place"), whole_text().alias("text")).where(F.col("text").rlike(PROMISING))
+    half = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(2))
+    texts = docs.select(half.alias("held_out"), whole_text().alias("text")).where(F.col("text").rlike(PROMISING))
     store = TableStore.for_run(docs.sparkSession, "privacy")
-    seen = store.write(texts.select("place", exact_spans(F.col("text")).alias("exact"), proposals(F.col("text")).alias("loose")).select(
-        "place", "exact", F.filter("loose", lambda s: ~plausible(s) & ~overlaps(s, F.col("exact"))).alias("failed")), "seen")
+    seen = store.write(texts.select("held_out", exact_spans(F.col("text")).alias("exact"), proposals(F.col("text")).alias("loose")).select(
+        "held_out", "exact", F.filter("loose", lambda s: ~plausible(s) & ~overlaps(s, F.col("exact"))).alias("failed")), "seen")
     fields = ("kind", "value", "before", "after")
     parts = lambda span: F.struct(*(span[f].alias(f) for f in fields))
-    plain = seen.select("place", F.explode("exact").alias("case")).select("place", parts(F.col("case")).alias("case")).union(
+    plain = seen.select("held_out", F.explode("exact").alias("case")).select("held_out", parts(F.col("case")).alias("case")).union(
         docs.sparkSession.createDataFrame(invented_cases(), "place long, kind int, value string, before string, after string").select(
-            "place", F.struct(*fields).alias("case")))
-    failed = seen.select("place", F.explode("failed").alias("span")).select("place", F.lit(0.0).alias("label"), parts(F.col("span")).alias("span"))
-    rows = plain.select("place", F.explode(rewritten(F.col("case"))).alias("x")).select("place", "x.label", "x.span").union(failed)
+            F.col("place") % 2, F.struct(*fields).alias("case")))
+    failed = seen.select("held_out", F.explode("failed").alias("span")).select("held_out", F.lit(0.0).alias("label"), parts(F.col("span")).alias("span"))
+    rows = plain.select("held_out", F.explode(rewritten(F.col("case"))).alias("x")).select("held_out", "x.label", "x.span").union(failed)
     columns = traits(F.col("span"))
-    table = store.write(rows.select((F.col("place") % 2).alias("held_out"), "label", *(c.alias(n) for n, c in columns.items())), "examples")
+    table = store.write(rows.select("held_out", "label", *(c.alias(n) for n, c in columns.items())).groupBy(
+        "held_out", "label", *columns).agg(F.count("*").cast("double").alias("times")), "examples")
     vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(table)
-    model = GBTClassifier(maxIter=TREES, maxDepth=4, stepSize=0.3, seed=1).fit(vectors.where("held_out = 0"))
+    model = GBTClassifier(maxIter=TREES, maxDepth=4, stepSize=0.3, seed=1, weightCol="times").fit(vectors.where("held_out = 0"))
     score = F.round(as_expression(model, {n: F.col(n) for n in columns}), 2)
-    tally = table.where("held_out = 1").groupBy("kind", score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(
-        F.desc("score")).collect()
+    tally = table.where("held_out = 1").groupBy("kind", score.alias("score")).agg(
+        F.sum(F.col("label") * F.col("times")).alias("right"), F.sum("times").alias("all")).orderBy(F.desc("score")).collect()
     thresholds = [math.inf] * len(KINDS)
     for kind in range(len(KINDS)):
         right = total = 0

@@ -151,6 +151,15 @@ def test_personal_data_in_loose_forms(spark):
     assert found == cases
 
 
+def test_personal_data_is_learnt_from_every_document(spark, monkeypatch):
+    seen, plain = [], privacy.TableStore.write
+    monkeypatch.setattr(privacy.TableStore, "write", lambda store, df, name: seen.append(plain(store, df, name)) or seen[-1])
+    # Numbers made up for the test.
+    privacy.learn(spark.range(60_000).selectExpr("id AS doc_id", "'host 612 .0 .0 .1 is down' AS text"))
+    assert seen[0].count() == 60_000
+    assert seen[1].agg(privacy.F.sum("times")).first()[0] >= 60_000
+
+
 def test_language_model_counts(docs, texts):
     words = {i: [*t.encode().lower().split(), None] for i, t in texts.items()}
     id_ = language_model.F.col("doc_id")
