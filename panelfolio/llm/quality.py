@@ -16,15 +16,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelfolio.llm.text import portions, read_documents, split_words
 from panelfolio.session import ship_package
 from panelfolio.store import TableStore
 
 HASH_SIZE = 1_024
-SAMPLE_DOCUMENTS = 20_000
+# How strongly the scorer's weights are held near zero, and the most steps of its fit.
+SHRINKAGE = 1e-3
+STEPS = 50
 KEEP_FROM = 0.1
 FEW_WORDS = 8
 
@@ -101,65 +107,52 @@ def lengths(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.sqrt(np.maximum(np.bincount(rows, values.astype(float) ** 2, n), 1e-12))
 
 
-def fit_scorer(features: np.ndarray, belief: np.ndarray, steps: int = 400) -> np.ndarray:
-    """Weights of a logistic regression on soft labels, both classes weighing the same; then its constant, and the log odds before a text is read."""
-    x = np.hstack([features, np.ones((len(features), 1), dtype=np.float32)])
-    balance = belief / max(belief.sum(), 1e-9) + (1 - belief) / max((1 - belief).sum(), 1e-9)
-    balance = (balance / balance.sum()).astype(np.float32)
-    weights, speed = np.zeros(x.shape[1], dtype=np.float32), np.zeros(x.shape[1], dtype=np.float32)
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        speed = 0.9 * speed - 2.0 * (x.T @ (balance * (p - belief)) + 1e-5 * weights)
-        weights = weights + speed
-    odds = (belief.sum() + 1) / ((1 - belief).sum() + 1)
-    return np.append(weights, np.log(odds))
+def fit_scorer(examples: DataFrame, patterns: pd.DataFrame) -> np.ndarray:
+    """Weights of a logistic regression on soft labels, both classes weighing the same; then its constant, and the log odds before a text is read.
 
-
-def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray | None:
+    ``examples`` holds every document's ``votes`` and ``shapes``.  Each is an
+    example of both classes, as much as its votes speak for either.
+    """
+    sound = float((patterns["count"] * patterns["belief"]).sum())
+    junk = float(patterns["count"].sum()) - sound
+    known = examples.sparkSession.createDataFrame(
+        [(list(map(int, v)), float(b)) for v, b in zip(patterns["votes"], patterns["belief"], strict=True)], "votes array<tinyint>, belief double")
+    classes = F.array(*(F.struct(F.lit(label).alias("label"), (share / total).alias("weight")) for label, share, total in (
+        (1.0, F.col("belief"), max(sound, 1e-9)), (0.0, 1 - F.col("belief"), max(junk, 1e-9)))))
+    taught = Normalizer(inputCol="shapes", outputCol="features").transform(examples.join(F.broadcast(known), "votes")).select("features", F.inline(classes))
+    model = LogisticRegression(weightCol="weight", regParam=SHRINKAGE, maxIter=STEPS).fit(taught)
+    return np.concatenate([model.coefficients.toArray(), [model.intercept, np.log((sound + 1) / (junk + 1))]])
+
+
+def train(docs: DataFrame) -> np.ndarray | None:
     """Weights of the scorer, or None where the labellers see only one kind of document.
 
-    The labellers' accuracies come from all documents.  The scorer is fitted on
-    about ``sample`` documents, chosen by a hash of ``doc_id``.
+    Both the labellers' accuracies and the scorer are learned from all documents.
     """
     spark = docs.sparkSession
     ship_package(spark)
     store = TableStore.for_run(spark, "quality")
-    share = min(1.0, sample / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
 
     def watch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             n_words, found, keys, counts = describe(batch["text"])
-            votes = vote(n_words, found)
-            picked = batch["chosen"].to_numpy(zero_copy_only=False)
-            cuts = np.searchsorted(keys, np.arange(len(batch)) * HASH_SIZE)
-            cuts = np.append(cuts, len(keys))
-            shapes = [(keys[a:b] % HASH_SIZE).astype(np.int32) if p else None for a, b, p in zip(cuts, cuts[1:], picked)]
-            times = [counts[a:b].astype(np.int32) if p else None for a, b, p in zip(cuts, cuts[1:], picked)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(votes), pa.list_(pa.int8())), pa.array(shapes, pa.list_(pa.int32())), pa.array(times, pa.list_(pa.int32()))],
-                ["votes", "shapes", "times"])
-
-    seen = store.write(docs.select("text", chosen.alias("chosen")).mapInArrow(
-        watch, "votes array<tinyint>, shapes array<int>, times array<int>"), "votes")
+            cuts = pa.array(np.searchsorted(keys, np.arange(len(batch) + 1) * HASH_SIZE), pa.int32())
+            same = lambda value, kind: pa.array(np.full(len(batch), value), kind)
+            shapes = pa.StructArray.from_arrays([
+                same(0, pa.int8()), same(HASH_SIZE, pa.int32()), pa.ListArray.from_arrays(cuts, pa.array(keys % HASH_SIZE, pa.int32())),
+                pa.ListArray.from_arrays(cuts, pa.array(counts, pa.float64()))], ["type", "size", "indices", "values"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(vote(n_words, found)), pa.list_(pa.int8())), shapes], ["votes", "shapes"])
+
+    schema = T.StructType([T.StructField("votes", T.ArrayType(T.ByteType())), T.StructField("shapes", VectorUDT())])
+    seen = store.write(docs.select("text").mapInArrow(watch, schema), "seen")
     # At most three to the power of the number of labellers.
     patterns = seen.groupBy("votes").count().toPandas().sort_values("votes", key=lambda v: v.map(tuple))
     if patterns.empty:
         return None
-    votes = np.stack(patterns["votes"].map(np.asarray))
-    belief = fit_labellers(votes, patterns["count"].to_numpy(float))
-    if belief.max() < 0.5 or belief.min() > 0.5:
+    patterns["belief"] = fit_labellers(np.stack(patterns["votes"].map(np.asarray)), patterns["count"].to_numpy(float))
+    if patterns["belief"].max() < 0.5 or patterns["belief"].min() > 0.5:
         return None
-    known = {tuple(v): b for v, b in zip(votes.tolist(), belief, strict=True)}
-    examples = seen.where(F.col("shapes").isNotNull()).toPandas()
-    if examples.empty:
-        return None
-    rows = np.repeat(np.arange(len(examples)), examples["shapes"].map(len))
-    features = np.zeros((len(examples), HASH_SIZE), dtype=np.float32)
-    if len(rows):
-        features[rows, np.concatenate(examples["shapes"].tolist()).astype(int)] = np.concatenate(examples["times"].tolist())
-    features /= np.maximum(np.linalg.norm(features, axis=1, keepdims=True), 1e-6)
-    return fit_scorer(features, np.array([known[tuple(v)] for v in examples["votes"].map(list)], dtype=np.float32))
+    return fit_scorer(seen, patterns)
 
 
 def scores(texts: pa.Array, weights: np.ndarray | None) -> np.ndarray:
@@ -174,9 +167,9 @@ def scores(texts: pa.Array, weights: np.ndarray | None) -> np.ndarray:
     return np.where(n_words > 0, 1 / (1 + np.exp(-np.clip(logit, -30, 30))), 0.0)
 
 
-def score_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def score_quality(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``quality_score``, the probability of being sound prose, 0 for null and blank texts."""
-    weights = train(docs, sample)
+    weights = train(docs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):

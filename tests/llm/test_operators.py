@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelfolio.llm import (
     fingerprints, language_model, licenses, mixing, neighbours, pieces, privacy, quality, repeats, similar,
@@ -284,6 +285,16 @@ def test_quality_agrees_with_labels(spark, data_root):
     assert sum(r.keep == (r.quality == 1) for r in rows) >= 0.95 * len(rows)
 
 
+def test_quality_is_learnt_from_every_document(spark, monkeypatch):
+    # Texts made up for this test: every fourth one is junk.
+    text = F.when(F.col("id") % 4 == 0, F.lit("#### $$$$ " * 6)).otherwise(F.lit("The old mill stands by the river. It turns slowly."))
+    docs, seen = spark.range(24_000).select(F.col("id").alias("doc_id"), text.alias("text")), []
+    fit = quality.fit_scorer
+    monkeypatch.setattr(quality, "fit_scorer", lambda examples, known: seen.append(len(examples.collect())) or fit(examples, known))
+    kept = quality.keep_sound(docs)
+    assert kept.count() == 18_000 and seen == [24_000]
+
+
 @pytest.mark.parametrize("run", [
     repeats.find_repeats, similar.group_similar, similar.keep_one_of_each, fingerprints.fingerprint_documents, licenses.scan_licenses, privacy.redact,
     mixing.mix_documents, pieces.encode_documents, quality.score_quality, quality.keep_sound,
