@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -64,6 +65,26 @@ def test_comparison_follows_from_the_written_scores(spark, tables, monkeypatch):
     assert len(scores["boost"]) > len(scores["tree"]) == len(scores["extra"])
 
 
+class Waiting:
+    """A learner that fits only while another one does."""
+
+    takes_missing = False
+
+    def __init__(self, both: threading.Barrier):
+        self.both = both
+
+    def fit(self, train, features):
+        self.both.wait(timeout=60)
+        return SMALL["tree"].fit(train, features)
+
+
+def test_learners_are_fitted_side_by_side(spark, tables, monkeypatch):
+    both = threading.Barrier(2)
+    monkeypatch.setattr(backtest, "LEARNERS", {"one": Waiting(both), "two": Waiting(both)})
+    one, two = backtest.compare_models(spark, tables, TableStore.for_run(spark, "test_side_by_side"), k=10).orderBy("model").collect()
+    assert one[1:] == two[1:] and one.n_months > 0
+
+
 def test_later_deliveries_change_no_earlier_fit(spark, tables, tmp_path):
     """Restate every record's return in 2018: what 2016 to 2018 were scored with must stay."""
     some = {name: SMALL[name] for name in ("tree", "boost")}
