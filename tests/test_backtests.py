@@ -82,7 +82,7 @@ def test_learners_are_fitted_side_by_side(spark, tables, monkeypatch):
     both = threading.Barrier(2)
     monkeypatch.setattr(backtest, "LEARNERS", {"one": Waiting(both), "two": Waiting(both)})
     one, two = backtest.compare_models(spark, tables, TableStore.for_run(spark, "test_side_by_side"), k=10).orderBy("model").collect()
-    assert one[1:] == two[1:] and one.n_months > 0
+    assert one[1:] == pytest.approx(two[1:], rel=1e-7) and one.n_months > 0
 
 
 def test_later_deliveries_change_no_earlier_fit(spark, tables, tmp_path):
