@@ -100,6 +100,25 @@ def test_copies_of_rows_are_let_go_before_more_trees_are_grown(spark, monkeypatc
     assert apart.nodes.equals(together.nodes)
 
 
+def test_many_trees_are_grown_by_a_task_each_and_a_single_one_is_shared_out(spark, monkeypatch):
+    df, _, _ = _frame(spark)
+    passes, split = [], growing.split_large
+    monkeypatch.setattr(growing, "ROWS_IN_TASK", 100)
+    monkeypatch.setattr(growing, "split_large", lambda *a: (passes.append(len(a[3])), split(*a)))
+    fit_trees(df, ["a", "b", "c"], Recipe(trees=20, min_leaf=50, fraction=0.5))
+    assert not passes
+    fit_trees(df, ["a", "b", "c"], Recipe(min_leaf=50))
+    assert passes
+
+
+def test_one_pass_splits_all_large_nodes_of_trees_with_random_thresholds(spark, monkeypatch):
+    df, _, _ = _frame(spark)
+    passes, split = [], growing.split_large
+    monkeypatch.setattr(growing, "split_large", lambda *a: (passes.append(len(a[3])), split(*a)))
+    fit_trees(df, ["a", "b", "c"], Recipe(trees=80, min_leaf=50, fraction=0.5, random_thresholds=True, rows_in_task=100))
+    assert passes[0] == 80
+
+
 @pytest.mark.parametrize("rows_in_task", [1000, 10])
 def test_trees_grow_past_any_depth(spark, rows_in_task):
     rows = [(str(i), None, [float(i)], 2.45**i) for i in range(45)]
